@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillage.sources.schemas import TABLES
@@ -19,3 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     five of sixteen columns reads only those five.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def stream_location(folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading table ``name`` as a file stream.
+
+    A file stream watches a folder. A table stored as one folder of part
+    files is watched as is; a table stored as a single local file is watched
+    through its parent folder, filtered to that file name.
+    """
+    path = table_path(folder, name)
+    local = path[len("file://"):] if path.startswith("file://") else path
+    if "://" not in local and os.path.isfile(local):
+        return os.path.dirname(local), os.path.basename(local)
+    return path, None
