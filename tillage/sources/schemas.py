@@ -7,8 +7,22 @@ file and can guess differently from one batch of files to the next.
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Nullable columns from ``"name TYPE, name TYPE, ..."`` (types as in ``_TYPES``)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 ORDER_LINES = _schema(
