@@ -62,10 +62,15 @@ def logistic(label: str, max_iter: int = 50, features: str = "features", **param
 
 def forest(label: str, trees: int = 20, depth: int = 10, seed: int = 42,
            subsample: float = 1.0, subset: str = "auto", features: str = "features") -> RandomForestClassifier:
-    """Random forest (Gini, 32 bins, bootstrap)."""
+    """Random forest (Gini, 32 bins, bootstrap).
+
+    Node ids of the training rows are cached between levels (and
+    checkpointed every 10 levels), so deep trees do not walk every row
+    from the root on each pass; this changes speed, not the trees.
+    """
     return RandomForestClassifier(
         featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, seed=seed,
-        subsamplingRate=subsample, featureSubsetStrategy=subset,
+        subsamplingRate=subsample, featureSubsetStrategy=subset, cacheNodeIds=True,
     )
 
 
@@ -89,23 +94,42 @@ def one_vs_rest(base: Estimator, label: str, parallelism: int = 1,
                      parallelism=parallelism)
 
 
-def fit_prepared(train: DataFrame, preparation: Pipeline,
-                 learners: dict[str, Estimator]) -> dict[str, PipelineModel]:
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` over at least ``min_partitions`` partitions (a shuffle only when it has fewer)."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
+def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Estimator],
+                 spread_for: Sequence[str] = ()) -> dict[str, PipelineModel]:
     """Fit the preparation once on ``train``, then every learner on the prepared rows.
 
     The prepared training rows are persisted while the learners run and
-    released afterwards. Each result is one ``PipelineModel`` (preparation
-    plus learner) that scores raw rows.
+    released afterwards. Learners named in ``spread_for`` get the rows spread
+    over at least as many partitions as the cluster has cores: a small
+    training set read from one file otherwise trains each tree level in a
+    single task. Each result is one ``PipelineModel`` (preparation plus
+    learner) that scores raw rows.
     """
     prep = preparation.fit(train)
     prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    held = [prepared]
     try:
         models = {}
         for name, learner in learners.items():
-            fitted = learner.fit(prepared)
+            data = prepared
+            if name in spread_for:
+                data = spread(prepared, cores)
+                if data is not prepared:
+                    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+                    held.append(data)
+            fitted = learner.fit(data)
             models[name] = PipelineModel(stages=[*prep.stages, fitted])
     finally:
-        prepared.unpersist()
+        for df in held:
+            df.unpersist()
     return models
 
 

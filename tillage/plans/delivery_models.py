@@ -31,8 +31,8 @@ LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 LABEL = "is_late"
 
-# Per (application, folder): the persisted labelled orders and the fitted models.
-_FITTED: dict[tuple[str, str], tuple[DataFrame, dict[str, PipelineModel]]] = {}
+# Per (application, folder): the fitted models and their persisted test scores.
+_FITTED: dict[tuple[str, str], tuple[dict[str, PipelineModel], dict[str, DataFrame]]] = {}
 
 
 def split_orders(orders: DataFrame):
@@ -54,27 +54,37 @@ def fit_models(train: DataFrame) -> dict[str, PipelineModel]:
     return learning.fit_prepared(train, prep, learners())
 
 
-def _trained(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, PipelineModel]]:
-    """Labelled orders (persisted for the session) and both models fitted on their
-    training side; computed once per session and folder."""
+_SCORE_COLUMNS = ("o_orderkey", LABEL, "rawPrediction", "probability", "prediction")
+
+
+def _trained(spark: SparkSession, folder: str):
+    """Both models fitted on the training orders, and their scores on the test
+    orders (persisted for the session); computed once per session and folder."""
     key = (spark.sparkContext.applicationId, folder)
     if key not in _FITTED:
         orders = labelled_orders(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-        train, _ = split_orders(orders)
-        _FITTED[key] = (orders, fit_models(train))
+        train, test = split_orders(orders)
+        models = fit_models(train)
+        scored = {
+            name: learning.score(model, test).select(*_SCORE_COLUMNS).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            for name, model in models.items()
+        }
+        for df in scored.values():
+            df.count()
+        orders.unpersist()
+        _FITTED[key] = (models, scored)
     return _FITTED[key]
 
 
 def fitted_models(spark: SparkSession, folder: str) -> dict[str, PipelineModel]:
     """Both models fitted on the training orders of ``folder``."""
-    return _trained(spark, folder)[1]
+    return _trained(spark, folder)[0]
 
 
 def scored_test_orders(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each model's scores on the test orders."""
-    orders, models = _trained(spark, folder)
-    _, test = split_orders(orders)
-    return {name: learning.score(model, test) for name, model in models.items()}
+    return _trained(spark, folder)[1]
 
 
 def model_metrics(scored: dict[str, DataFrame]) -> DataFrame:

@@ -26,8 +26,8 @@ BOOSTED = "GBT (One-vs-Rest)"
 # Binary boosted models trained at once by one-vs-rest; each is its own distributed job.
 OVR_PARALLELISM = 6
 
-# Per (application, folder): the persisted feature table and the fitted models.
-_FITTED: dict[tuple[str, str], tuple[DataFrame, dict[str, PipelineModel]]] = {}
+# Per (application, folder): the fitted models and their persisted test predictions.
+_FITTED: dict[tuple[str, str], tuple[dict[str, PipelineModel], dict[str, DataFrame]]] = {}
 
 
 def split_blocks(features: DataFrame):
@@ -49,23 +49,31 @@ def learners(parallelism: int = OVR_PARALLELISM) -> dict[str, object]:
 def fit_models(train: DataFrame, parallelism: int = OVR_PARALLELISM) -> dict[str, PipelineModel]:
     """Fit the shared preparation and both learners on ``train``."""
     prep = learning.preparation_pipeline(CATEGORICAL_FEATURES, "faixa_valor", MODEL_INPUTS)
-    return learning.fit_prepared(train, prep, learners(parallelism))
+    return learning.fit_prepared(train, prep, learners(parallelism), spread_for=(FOREST,))
 
 
-def _trained(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, PipelineModel]]:
-    """Complete block groups (persisted for the session) and both models fitted on
-    their training side; computed once per session and folder."""
+def _trained(spark: SparkSession, folder: str):
+    """Both models fitted on the training blocks, and their decoded test predictions
+    (persisted for the session); computed once per session and folder."""
     key = (spark.sparkContext.applicationId, folder)
     if key not in _FITTED:
         features = complete_block_groups(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-        train, _ = split_blocks(features)
-        _FITTED[key] = (features, fit_models(train))
+        train, test = split_blocks(features)
+        models = fit_models(train)
+        predictions = {
+            name: decoded_predictions(model, test).persist(StorageLevel.MEMORY_AND_DISK)
+            for name, model in models.items()
+        }
+        for df in predictions.values():
+            df.count()
+        features.unpersist()
+        _FITTED[key] = (models, predictions)
     return _FITTED[key]
 
 
 def fitted_models(spark: SparkSession, folder: str) -> dict[str, PipelineModel]:
     """Both models fitted on the training blocks of ``folder``."""
-    return _trained(spark, folder)[1]
+    return _trained(spark, folder)[0]
 
 
 def band_names(model: PipelineModel) -> list[str]:
@@ -84,9 +92,7 @@ def decoded_predictions(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 def test_predictions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each model's decoded predictions on the test blocks."""
-    features, models = _trained(spark, folder)
-    _, test = split_blocks(features)
-    return {name: decoded_predictions(model, test) for name, model in models.items()}
+    return _trained(spark, folder)[1]
 
 
 def model_metrics(predictions: dict[str, DataFrame]) -> DataFrame:
@@ -148,7 +154,8 @@ def run_housing_model_job(spark: SparkSession, input_folder: str, output_folder:
     write_csv(class_counts(train, "faixa_valor", "block_groups"), f"{out}/train_band_counts",
               single_file=True)
     models = fit_models(train, parallelism)
-    predictions = {name: decoded_predictions(m, test) for name, m in models.items()}
+    predictions = {name: decoded_predictions(m, test).persist(StorageLevel.MEMORY_AND_DISK)
+                   for name, m in models.items()}
     write_csv(predictions[FOREST].select("block_id", "faixa_valor", "predicted_band"),
               f"{out}/rf_predictions")
     write_csv(predictions[BOOSTED].select("block_id", "faixa_valor", "predicted_band"),
