@@ -8,6 +8,7 @@ only holds fitted models.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -109,28 +110,32 @@ def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Es
     released afterwards. Learners named in ``spread_for`` get the rows spread
     over at least as many partitions as the cluster has cores: a small
     training set read from one file otherwise trains each tree level in a
-    single task. Each result is one ``PipelineModel`` (preparation plus
-    learner) that scores raw rows.
+    single task. The learners are independent, so they are fitted at the same
+    time from driver threads; each fit is itself distributed. Each result is
+    one ``PipelineModel`` (preparation plus learner) that scores raw rows.
     """
     prep = preparation.fit(train)
     prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     cores = train.sparkSession.sparkContext.defaultParallelism
     held = [prepared]
     try:
-        models = {}
-        for name, learner in learners.items():
+        inputs = {}
+        for name in learners:
             data = prepared
             if name in spread_for:
                 data = spread(prepared, cores)
                 if data is not prepared:
                     data = data.persist(StorageLevel.MEMORY_AND_DISK)
                     held.append(data)
-            fitted = learner.fit(data)
-            models[name] = PipelineModel(stages=[*prep.stages, fitted])
+            inputs[name] = data
+        with ThreadPoolExecutor(max_workers=max(1, len(learners))) as pool:
+            futures = {name: pool.submit(learner.fit, inputs[name])
+                       for name, learner in learners.items()}
+            fitted = {name: future.result() for name, future in futures.items()}
+        return {name: PipelineModel(stages=[*prep.stages, fitted[name]]) for name in learners}
     finally:
         for df in held:
             df.unpersist()
-    return models
 
 
 def score(model: Transformer, df: DataFrame) -> DataFrame:
