@@ -142,3 +142,19 @@ def test_housing_model_inputs(spark, odd):
     for r in joined:
         assert r.label == labels[r.faixa_valor]
         assert r.features[0] == r.housing_median_age
+
+
+def test_lr_calibration_matches_predictions(spark, sf001):
+    cal = {r.bin: r for r in delivery_models.late_order_lr_calibration(spark, sf001).collect()}
+    rows = delivery_models.late_order_lr_predictions(spark, sf001).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(min(int(r.probability_1 * 10), 9), []).append(r)
+    assert set(cal) == set(groups)
+    for b, members in groups.items():
+        assert cal[b].orders == len(members)
+        assert cal[b].mean_probability == pytest.approx(
+            sum(m.probability_1 for m in members) / len(members), abs=1e-12)
+        assert cal[b].late_share == pytest.approx(
+            sum(m.is_late for m in members) / len(members), abs=1e-12)
+        assert cal[b].lower <= cal[b].mean_probability <= cal[b].upper

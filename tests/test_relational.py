@@ -37,6 +37,7 @@ EXACT = [
     (deliveries, "late_rate_by_lead_time"),
     (deliveries, "late_rate_by_ship_mode"),
     (deliveries, "late_rate_by_route"),
+    (deliveries, "late_rate_by_priority"),
     (deliveries, "supplier_late_rates"),
     (deliveries, "customer_late_orders"),
     (deliveries, "monthly_late_rate"),

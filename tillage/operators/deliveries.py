@@ -67,12 +67,14 @@ def joined_lines(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
 
 
 def line_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
-                  customers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+                  customers: DataFrame, carry: Sequence[str] = (),
+                  order_carry: Sequence[str] = ()) -> DataFrame:
     """One row per usable joined line: lateness, cross-border flag and promised lead time.
 
     A line is usable when its order date, commit and receipt dates, quantity,
     and both nation keys are present (the lead time is then present too).
-    ``carry`` names extra line columns to keep (for example ``l_shipmode``);
+    ``carry`` names extra line columns to keep (for example ``l_shipmode``),
+    ``order_carry`` extra order columns (for example ``o_orderpriority``);
     ``s_nationkey``, ``c_nationkey`` and ``o_orderdate`` are kept as well.
     """
     l = _dated_lines(lines, carry).filter(
@@ -81,7 +83,8 @@ def line_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
         & F.col("l_receiptdate").isNotNull()
     )
     s = suppliers.select("s_suppkey", "s_nationkey").filter(F.col("s_nationkey").isNotNull())
-    o = orders.select("o_orderkey", "o_custkey", iso_date("o_orderdate").alias("o_orderdate"))
+    o = orders.select("o_orderkey", "o_custkey", iso_date("o_orderdate").alias("o_orderdate"),
+                      *order_carry)
     o = o.filter(F.col("o_orderdate").isNotNull())
     c = customers.select("c_custkey", "c_nationkey").filter(F.col("c_nationkey").isNotNull())
     oc = o.join(c, o["o_custkey"] == c["c_custkey"], "inner")
@@ -89,7 +92,7 @@ def line_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
     joined = with_supplier.join(oc, with_supplier["l_orderkey"] == oc["o_orderkey"], "inner")
     derived = joined.withColumns(_line_derivations())
     return derived.select(
-        *LINE_FEATURE_COLUMNS, *carry, "s_nationkey", "c_nationkey", "o_orderdate"
+        *LINE_FEATURE_COLUMNS, *carry, *order_carry, "s_nationkey", "c_nationkey", "o_orderdate"
     )
 
 

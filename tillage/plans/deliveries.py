@@ -44,9 +44,9 @@ def order_tables(spark: SparkSession, folder: str):
     )
 
 
-def usable_lines(spark: SparkSession, folder: str, carry=()) -> DataFrame:
+def usable_lines(spark: SparkSession, folder: str, carry=(), order_carry=()) -> DataFrame:
     """Usable joined lines with their nation keys and order date (see ``line_features``)."""
-    return line_features(*order_tables(spark, folder), carry=carry)
+    return line_features(*order_tables(spark, folder), carry=carry, order_carry=order_carry)
 
 
 def labelled_orders(spark: SparkSession, folder: str, carry=()) -> DataFrame:
@@ -96,6 +96,16 @@ def late_rate_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
     return rate_by(lines, ["l_shipmode"], "is_late")
 
 
+def late_rate_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share of usable lines per order priority as stored.
+
+    Priority is recorded on every order but is not a model input; a clear
+    difference in late share here makes it a candidate feature.
+    """
+    lines = usable_lines(spark, folder, order_carry=("o_orderpriority",))
+    return rate_by(lines, ["o_orderpriority"], "is_late")
+
+
 def late_rate_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Late share of usable lines per (supplier nation, customer nation) name pair.
 
@@ -271,7 +281,8 @@ SELECT o.o_orderkey, l.l_linenumber, l.l_suppkey, o.o_custkey, l.l_quantity,
        CAST(l.commit_d - o.order_d AS INTEGER) AS expected_lead_time,
        CASE WHEN s.s_nationkey = c.c_nationkey THEN 0 ELSE 1 END AS logistic_distance,
        CAST(l.receipt_d > l.commit_d AS INTEGER) AS is_late,
-       l.l_shipmode, s.s_nationkey, c.c_nationkey, o.order_d AS o_orderdate
+       l.l_shipmode, o.o_orderpriority, s.s_nationkey, c.c_nationkey,
+       o.order_d AS o_orderdate
 FROM (SELECT *,
         CASE WHEN regexp_full_match(l_commitdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              THEN try_cast(l_commitdate AS DATE) END AS commit_d,
@@ -365,6 +376,12 @@ SELECT l_shipmode, count(*) AS lines, CAST(sum(is_late) AS BIGINT) AS late_lines
 FROM ({USABLE_LINES_SQL}) GROUP BY l_shipmode
 """
 
+LATE_RATE_BY_PRIORITY_SQL = f"""
+SELECT o_orderpriority, count(*) AS lines, CAST(sum(is_late) AS BIGINT) AS late_lines,
+       sum(is_late) / count(*) AS late_share
+FROM ({USABLE_LINES_SQL}) GROUP BY o_orderpriority
+"""
+
 LATE_RATE_BY_ROUTE_SQL = f"""
 SELECT sn.n_name AS supplier_nation, cn.n_name AS customer_nation, count(*) AS lines,
        CAST(sum(is_late) AS BIGINT) AS late_lines, sum(is_late) / count(*) AS late_share

@@ -8,6 +8,7 @@ once per session and input folder, and then serve every query below.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -131,6 +132,31 @@ def late_order_rf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, FOREST)
 
 
+def probability_calibration(scored: DataFrame, label: str = LABEL, bins: int = 10) -> DataFrame:
+    """Per probability bin of width ``1/bins``: rows, mean predicted probability of
+    class 1 and the observed share of class 1. A well calibrated model has the
+    two close in every bin."""
+    p1 = vector_to_array("probability")[1]
+    binned = scored.select(
+        F.least(F.floor(p1 * bins), F.lit(bins - 1)).cast("int").alias("bin"),
+        p1.alias("_p"), F.col(label).alias("_y"),
+    )
+    out = binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("_p").alias("mean_probability"),
+        F.avg("_y").alias("late_share"),
+    )
+    return out.select(
+        "bin", (F.col("bin") / bins).alias("lower"), ((F.col("bin") + 1) / bins).alias("upper"),
+        "orders", "mean_probability", "late_share",
+    )
+
+
+def late_order_lr_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibration of the logistic model on held-out orders, in ten probability bins."""
+    return probability_calibration(scored_test_orders(spark, folder)[LOGISTIC])
+
+
 def late_order_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Test orders per (model, true label, prediction)."""
     return _confusion(scored_test_orders(spark, folder))
