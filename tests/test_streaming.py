@@ -87,3 +87,15 @@ def test_registered_streams_equal_batch(spark, sf0001):
         catalogue.clean_products(spark, sf0001))
     assert multiset(delivery_stream.late_order_features_stream(spark, sf0001)) == multiset(
         deliveries.late_order_features(spark, sf0001))
+
+
+def test_empty_source_gives_empty_results(spark):
+    run = tempfile.mkdtemp(prefix="stream-empty-")
+    landing = os.path.join(run, "in")
+    os.makedirs(landing)
+    catalogue_stream.start_summary_stream(
+        spark, landing, os.path.join(run, "out"), os.path.join(run, "ckpt")).awaitTermination()
+    summary = catalogue_stream.read_summary(spark, os.path.join(run, "out"))
+    assert summary.count() == 0
+    assert summary.columns == list(catalogue_stream.SUMMARY_COLUMNS)
+    assert delivery_stream.read_order_features(spark, os.path.join(run, "none")).count() == 0

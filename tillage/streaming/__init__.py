@@ -1,0 +1 @@
+"""Structured Streaming versions of the catalogue and late-delivery jobs."""

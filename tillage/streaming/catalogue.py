@@ -17,7 +17,7 @@ from tillage.plans.catalogue import PRODUCT_CATEGORY_SUMMARY_SQL
 from tillage.runtime import scratch_dir
 from tillage.sources.schemas import PRODUCTS
 from tillage.sources.tables import stream_location
-from tillage.streaming.versions import batch_writer, latest_versions
+from tillage.streaming.versions import batch_writer, latest_versions, written_any
 
 SUMMARY_COLUMNS = ("Category", "TotalProducts", "AvgPrice", "AvgStock", "AvgInventoryValue")
 
@@ -63,9 +63,14 @@ def start_summary_stream(spark: SparkSession, source: str, output: str, checkpoi
     return writer.start()
 
 
+def _no_records(spark: SparkSession):
+    return spark.createDataFrame([], PRODUCTS)
+
+
 def read_summary(spark: SparkSession, output: str):
     """The latest summary row of every category written by ``start_summary_stream``."""
-    return latest_versions(spark, output, ["Category"], SUMMARY_COLUMNS)
+    empty = category_summary(clean_catalogue(_no_records(spark)))
+    return latest_versions(spark, output, ["Category"], SUMMARY_COLUMNS, empty)
 
 
 def clean_products_stream(spark: SparkSession, folder: str):
@@ -74,6 +79,8 @@ def clean_products_stream(spark: SparkSession, folder: str):
     source, glob = stream_location(folder, "products")
     query = start_clean_stream(spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob)
     query.awaitTermination()
+    if not written_any(spark, f"{run}/out"):
+        return clean_catalogue(_no_records(spark))
     return spark.read.parquet(f"{run}/out")
 
 

@@ -20,7 +20,7 @@ from tillage.operators.deliveries import ORDER_FEATURES, line_features, order_ro
 from tillage.plans.deliveries import SUPPLIER_LATE_RATES_SQL
 from tillage.runtime import scratch_dir
 from tillage.sources import read_table
-from tillage.sources.schemas import ORDER_LINES
+from tillage.sources.schemas import ORDER_LINES, TABLES
 from tillage.sources.tables import stream_location
 from tillage.streaming.versions import batch_writer, latest_versions
 
@@ -81,14 +81,23 @@ def start_supplier_counts_stream(spark: SparkSession, source: str, orders: DataF
     return _start(counts, output, checkpoint, available_now)
 
 
+def _no_lines(spark: SparkSession) -> DataFrame:
+    empty = spark.createDataFrame([], ORDER_LINES)
+    return line_features(empty, *(spark.createDataFrame([], TABLES[t]) for t in (
+        "purchase_orders", "supplier_accounts", "customer_accounts")))
+
+
 def read_order_features(spark: SparkSession, output: str) -> DataFrame:
     """The latest row of every order written by ``start_order_features_stream``."""
-    return latest_versions(spark, output, ["o_orderkey"], ORDER_COLUMNS)
+    return latest_versions(spark, output, ["o_orderkey"], ORDER_COLUMNS,
+                           order_rollup(_no_lines(spark)))
 
 
 def read_supplier_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest counts of every supplier written by ``start_supplier_counts_stream``."""
-    return latest_versions(spark, output, ["l_suppkey"], SUPPLIER_COLUMNS)
+    empty = _no_lines(spark).groupBy("l_suppkey").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("is_late").cast("long").alias("late_lines"))
+    return latest_versions(spark, output, ["l_suppkey"], SUPPLIER_COLUMNS, empty)
 
 
 def _static_tables(spark: SparkSession, folder: str):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,15 @@ def batch_writer(folder: str):
 
 
 def latest_versions(spark: SparkSession, folder: str, keys: Sequence[str],
-                    columns: Sequence[str]) -> DataFrame:
+                    columns: Sequence[str], empty: DataFrame | None = None) -> DataFrame:
     """Per key, the values written by the latest batch; ``columns`` gives the output order.
 
     One aggregation: ``max_by`` keeps one candidate per key and task before
-    the shuffle, so a frequently updated key stays cheap.
+    the shuffle, so a frequently updated key stays cheap. ``empty`` is
+    returned (in ``columns`` order) when no batch has been written yet.
     """
+    if empty is not None and not written_any(spark, folder):
+        return empty.select(*columns)
     written = spark.read.parquet(folder)
     values = [c for c in columns if c not in keys]
     latest = written.groupBy(*keys).agg(
@@ -41,3 +45,12 @@ def latest_versions(spark: SparkSession, folder: str, keys: Sequence[str],
     )
     return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c)
                            for c in columns])
+
+
+def written_any(spark: SparkSession, folder: str) -> bool:
+    """Whether any batch has been written to ``folder``."""
+    try:
+        spark.read.parquet(folder).schema
+    except AnalysisException:
+        return False
+    return True
