@@ -99,3 +99,16 @@ def test_empty_source_gives_empty_results(spark):
     assert summary.count() == 0
     assert summary.columns == list(catalogue_stream.SUMMARY_COLUMNS)
     assert delivery_stream.read_order_features(spark, os.path.join(run, "none")).count() == 0
+
+
+def test_snapshots_keep_the_latest_versions(spark, odd):
+    run = tempfile.mkdtemp(prefix="stream-snapshots-")
+    landing, out, ckpt = (os.path.join(run, x) for x in ("in", "out", "ckpt"))
+    os.makedirs(landing)
+    land(table_path(odd, "products"), landing, 0, 7, 7)
+    catalogue_stream.start_summary_stream(spark, landing, out, ckpt, max_files_per_trigger=1,
+                                          snapshot_every=3).awaitTermination()
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["_upto=2", "_upto=5"]
+    got = catalogue_stream.read_summary(spark, out)
+    want = catalogue.product_category_summary(spark, odd).drop("position")
+    assert multiset(got) == multiset(want)

@@ -9,6 +9,7 @@ from their checkpoint folder after a stop.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +18,7 @@ from tillage.plans.catalogue import PRODUCT_CATEGORY_SUMMARY_SQL
 from tillage.runtime import scratch_dir
 from tillage.sources.schemas import PRODUCTS
 from tillage.sources.tables import stream_location
-from tillage.streaming.versions import batch_writer, latest_versions, written_any
+from tillage.streaming.versions import batch_writer, latest_versions
 
 SUMMARY_COLUMNS = ("Category", "TotalProducts", "AvgPrice", "AvgStock", "AvgInventoryValue")
 
@@ -50,13 +51,15 @@ def start_clean_stream(spark: SparkSession, source: str, output: str, checkpoint
 
 def start_summary_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+                         available_now: bool = True, glob: str | None = None,
+                         snapshot_every: int = 10) -> StreamingQuery:
     """Keep the per-category summary of arriving records current in ``output``.
 
     Read the result with ``read_summary``.
     """
     summary = category_summary(clean_catalogue(_records(spark, source, max_files_per_trigger, glob)))
-    writer = summary.writeStream.outputMode("update").foreachBatch(batch_writer(output)).option(
+    write = batch_writer(output, ["Category"], snapshot_every)
+    writer = summary.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -79,9 +82,11 @@ def clean_products_stream(spark: SparkSession, folder: str):
     source, glob = stream_location(folder, "products")
     query = start_clean_stream(spark, source, f"{run}/out", f"{run}/checkpoint", glob=glob)
     query.awaitTermination()
-    if not written_any(spark, f"{run}/out"):
+    try:
+        return spark.read.parquet(f"{run}/out")
+    except AnalysisException:
+        # No row arrived, so the sink wrote nothing.
         return clean_catalogue(_no_records(spark))
-    return spark.read.parquet(f"{run}/out")
 
 
 def product_category_summary_stream(spark: SparkSession, folder: str):

@@ -48,8 +48,10 @@ def _line_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _start(result: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = result.writeStream.outputMode("update").foreachBatch(batch_writer(output)).option(
+def _start(result: DataFrame, output: str, checkpoint: str, available_now: bool,
+           keys: list[str], snapshot_every: int = 10) -> StreamingQuery:
+    write = batch_writer(output, keys, snapshot_every)
+    writer = result.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -64,7 +66,7 @@ def start_order_features_stream(spark: SparkSession, source: str, orders: DataFr
     """Maintain the labelled per-order table in ``output`` as line files arrive in ``source``."""
     usable = line_features(_line_stream(spark, source, max_files_per_trigger, glob),
                            orders, suppliers, customers)
-    return _start(order_rollup(usable), output, checkpoint, available_now)
+    return _start(order_rollup(usable), output, checkpoint, available_now, ["o_orderkey"])
 
 
 def start_supplier_counts_stream(spark: SparkSession, source: str, orders: DataFrame,
@@ -78,7 +80,7 @@ def start_supplier_counts_stream(spark: SparkSession, source: str, orders: DataF
     counts = usable.groupBy("l_suppkey").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("is_late").cast("long").alias("late_lines")
     )
-    return _start(counts, output, checkpoint, available_now)
+    return _start(counts, output, checkpoint, available_now, ["l_suppkey"])
 
 
 def _no_lines(spark: SparkSession) -> DataFrame:
