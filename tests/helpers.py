@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the raw tables."""
+"""Comparison helpers: run expected-result SQL in DuckDB over the raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every relational query against its reference SQL, run in DuckDB over the raw tables.
+"""Every relational query against its expected-result SQL, run in DuckDB over the raw tables.
 
 Both the odd folder (nulls, repeats, junk) and sf0.01 are checked.
 """
@@ -59,7 +59,7 @@ CLOSE = [
 
 @pytest.mark.parametrize("module,name", EXACT, ids=[n for _, n in EXACT])
 @pytest.mark.parametrize("which", ["odd", "sf001"])
-def test_matches_reference_sql(spark, request, module, name, which):
+def test_matches_expected_sql(spark, request, module, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(module, name)(spark, folder)
     assert_matches_sql(df, folder, getattr(module, f"{name.upper()}_SQL"), places=9)
@@ -67,7 +67,7 @@ def test_matches_reference_sql(spark, request, module, name, which):
 
 @pytest.mark.parametrize("module,name", CLOSE, ids=[n for _, n in CLOSE])
 @pytest.mark.parametrize("which", ["odd", "sf001"])
-def test_matches_reference_sql_closely(spark, request, module, name, which):
+def test_matches_expected_sql_closely(spark, request, module, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(module, name)(spark, folder)
     assert_matches_sql(df, folder, getattr(module, f"{name.upper()}_SQL"), places=6)

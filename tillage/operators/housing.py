@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions import bucketize, guarded_ratio, haversine_km
 
-# Reference city the distance feature is measured to (degrees).
+# City the distance feature is measured to, in degrees (Los Angeles).
 CITY_LAT = 34.0522
 CITY_LON = -118.2437
 

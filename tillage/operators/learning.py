@@ -1,7 +1,7 @@
 """Feature preparation, learners, fitting and scoring with Spark MLlib.
 
-Learners keep the reference settings as defaults; every other parameter is
-left at Spark's default. All training is distributed by MLlib; the driver
+Learners take the jobs' settings as defaults; every other parameter is left
+at Spark's default. All training is distributed by MLlib; the driver
 only holds fitted models.
 """
 

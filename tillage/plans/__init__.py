@@ -1 +1 @@
-"""Queries as functions of ``(spark, folder)``, the batch jobs, and reference SQL of the exact queries."""
+"""Queries as functions of ``(spark, folder)``, the batch jobs, and expected-result SQL of the exact queries."""

@@ -92,7 +92,7 @@ def run_catalogue_job(spark: SparkSession, input_path: str, output_path: str,
     write_csv(cast_failures(raw), f"{out}/rejected")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 _PRICE_SQL = (
     "CASE WHEN Price IS NULL THEN 0.0 ELSE try_cast(nullif(regexp_extract(Price, "

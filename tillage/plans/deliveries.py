@@ -273,7 +273,7 @@ def order_lines_tbl_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_tbl(spark, target, ORDER_LINES)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 # Usable lines: inner joins, strict YYYY-MM-DD dates, null drops.
 USABLE_LINES_SQL = """

@@ -42,7 +42,7 @@ def split_orders(orders: DataFrame):
 
 
 def learners() -> dict[str, object]:
-    """The two late-order learners at the reference settings."""
+    """The two late-order learners at the job's settings."""
     return {
         LOGISTIC: learning.logistic(LABEL, max_iter=50),
         FOREST: learning.forest(LABEL, trees=20, depth=10, seed=42),

@@ -138,7 +138,7 @@ def housing_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def housing_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quartiles of distance to the reference city per value band."""
+    """Approximate quartiles of distance to the fixed city per value band."""
     return grouped_quantiles(complete_block_groups(spark, folder), ["faixa_valor"], "distancia_LA")
 
 
@@ -159,13 +159,13 @@ def run_housing_feature_job(spark: SparkSession, input_path: str, output_path: s
     write_csv(build_features(raw), output_path)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 def _ratio(num: str, den: str) -> str:
     return f"CASE WHEN {den} > 0 THEN {num} / {den} ELSE 0.0 END"
 
 
-# Haversine to the reference city; the second point is fixed.
+# Haversine to the fixed city (the second point).
 _DISTANCE_SQL = """6371.0 * 2 * atan2(sqrt(least_a), sqrt(1 - least_a))"""
 
 HOUSING_FEATURES_SQL = f"""

@@ -36,7 +36,7 @@ def split_blocks(features: DataFrame):
 
 
 def learners(parallelism: int = OVR_PARALLELISM) -> dict[str, object]:
-    """The two value-band learners at the reference settings."""
+    """The two value-band learners at the job's settings."""
     return {
         FOREST: learning.forest("label", trees=100, depth=20, seed=42, subsample=0.8, subset="all"),
         BOOSTED: learning.one_vs_rest(

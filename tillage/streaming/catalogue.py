@@ -98,7 +98,7 @@ def product_category_summary_stream(spark: SparkSession, folder: str):
     return read_summary(spark, f"{run}/out")
 
 
-# Reference SQL of the streamed summary: the batch summary without its position.
+# Expected-result SQL of the streamed summary: the batch summary without its position.
 CATEGORY_SUMMARY_STREAM_SQL = f"""
 SELECT Category, TotalProducts, AvgPrice, AvgStock, AvgInventoryValue
 FROM ({PRODUCT_CATEGORY_SUMMARY_SQL})

@@ -132,7 +132,7 @@ def supplier_late_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_supplier_counts(spark, f"{run}/out")
 
 
-# Reference SQL of the streamed supplier counts: the batch rates' counts.
+# Expected-result SQL of the streamed supplier counts: the batch rates' counts.
 SUPPLIER_LATE_COUNTS_STREAM_SQL = f"""
 SELECT l_suppkey, lines, late_lines FROM ({SUPPLIER_LATE_RATES_SQL})
 """
