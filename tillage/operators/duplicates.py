@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], rows_name: str = "rows",
-                  versions_name: str = "versions") -> DataFrame:
+                  versions_name: str = "versions", bounded_keys: bool = False) -> DataFrame:
     """Per key that occurs on two or more rows: how many rows, how many distinct rows.
 
     Rows are compared on every column, nulls equal to nulls (grouping
-    semantics). Two decomposable aggregations: exact repeats collapse
-    map-side first, then the per-key totals combine map-side again, so a hot
-    key never lands whole in one task.
+    semantics). By default, two decomposable aggregations: exact repeats
+    collapse map-side first, then the per-key totals combine map-side again,
+    so a hot key never lands whole in one task. With ``bounded_keys`` (no key
+    can hold more than a handful of rows), the rows are shuffled once by key
+    and both aggregations run on that partitioning without another shuffle.
     """
+    if bounded_keys:
+        df = df.repartition(*keys)
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(*keys).agg(
         F.sum("_copies").alias(rows_name), F.count(F.lit(1)).alias(versions_name)

@@ -260,9 +260,13 @@ def order_line_date_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(order, line number) pairs delivered more than once, with distinct versions."""
+    """(order, line number) pairs delivered more than once, with distinct versions.
+
+    An order has at most seven line numbers, so a pair holds only its few
+    copies and versions: the lines are shuffled once by the pair.
+    """
     lines = read_table(spark, folder, "order_lines")
-    return repeated_keys(lines, ["l_orderkey", "l_linenumber"])
+    return repeated_keys(lines, ["l_orderkey", "l_linenumber"], bounded_keys=True)
 
 
 def order_lines_tbl_round_trip(spark: SparkSession, folder: str) -> DataFrame:
