@@ -1,8 +1,8 @@
 """Late-order models: logistic regression and a random forest on per-order features.
 
 Orders are split by a hash of their key (80/20, seed 42), so the split does
-not depend on partitioning. Both models are fitted on training orders only,
-once per session and input folder, and then serve every query below.
+not depend on partitioning. Both models are fitted on training orders only;
+each at most once per session and input folder, when a query first needs it.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 LABEL = "is_late"
 
-# Per (application, folder): the fitted models and their persisted test scores.
-_FITTED: dict[tuple[str, str], tuple[dict[str, PipelineModel], dict[str, DataFrame]]] = {}
+# Per (application, folder): fitted models and their persisted test scores.
+_FITTED: dict[tuple[str, str], dict[str, dict]] = {}
 
 
 def split_orders(orders: DataFrame):
@@ -49,43 +49,46 @@ def learners() -> dict[str, object]:
     }
 
 
-def fit_models(train: DataFrame) -> dict[str, PipelineModel]:
-    """Assemble the three features and fit both learners on ``train``."""
+def fit_models(train: DataFrame, only: tuple[str, ...] | None = None) -> dict[str, PipelineModel]:
+    """Assemble the three features and fit the learners (all, or those in ``only``) on ``train``."""
     prep = Pipeline(stages=[learning.assembler(ORDER_FEATURES)])
-    return learning.fit_prepared(train, prep, learners())
+    chosen = {n: l for n, l in learners().items() if only is None or n in only}
+    return learning.fit_prepared(train, prep, chosen)
 
 
 _SCORE_COLUMNS = ("o_orderkey", LABEL, "rawPrediction", "probability", "prediction")
 
 
-def _trained(spark: SparkSession, folder: str):
-    """Both models fitted on the training orders, and their scores on the test
-    orders (persisted for the session); computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _FITTED:
+def _trained(spark: SparkSession, folder: str, names: tuple[str, ...] = (LOGISTIC, FOREST)):
+    """The named models fitted on the training orders, and their scores on the test
+    orders (persisted for the session). Each model is fitted at most once per
+    session and folder, and only when a query needs it."""
+    state = _FITTED.setdefault((spark.sparkContext.applicationId, folder),
+                               {"models": {}, "scores": {}})
+    missing = tuple(n for n in names if n not in state["models"])
+    if missing:
         orders = labelled_orders(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
         train, test = split_orders(orders)
-        models = fit_models(train)
-        scored = {
-            name: learning.score(model, test).select(*_SCORE_COLUMNS).persist(
+        for name, model in fit_models(train, only=missing).items():
+            scored = learning.score(model, test).select(*_SCORE_COLUMNS).persist(
                 StorageLevel.MEMORY_AND_DISK)
-            for name, model in models.items()
-        }
-        for df in scored.values():
-            df.count()
+            scored.count()
+            state["models"][name] = model
+            state["scores"][name] = scored
         orders.unpersist()
-        _FITTED[key] = (models, scored)
-    return _FITTED[key]
+    return ({n: state["models"][n] for n in names}, {n: state["scores"][n] for n in names})
 
 
-def fitted_models(spark: SparkSession, folder: str) -> dict[str, PipelineModel]:
-    """Both models fitted on the training orders of ``folder``."""
-    return _trained(spark, folder)[0]
+def fitted_models(spark: SparkSession, folder: str,
+                  names: tuple[str, ...] = (LOGISTIC, FOREST)) -> dict[str, PipelineModel]:
+    """The named models fitted on the training orders of ``folder``."""
+    return _trained(spark, folder, names)[0]
 
 
-def scored_test_orders(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Each model's scores on the test orders."""
-    return _trained(spark, folder)[1]
+def scored_test_orders(spark: SparkSession, folder: str,
+                       names: tuple[str, ...] = (LOGISTIC, FOREST)) -> dict[str, DataFrame]:
+    """The named models' scores on the test orders."""
+    return _trained(spark, folder, names)[1]
 
 
 def model_metrics(scored: dict[str, DataFrame]) -> DataFrame:
@@ -118,7 +121,7 @@ def late_order_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    scored = scored_test_orders(spark, folder)[name]
+    scored = scored_test_orders(spark, folder, (name,))[name]
     return flatten_probabilities(scored, ["o_orderkey", LABEL, "prediction"], 2)
 
 
@@ -154,7 +157,7 @@ def probability_calibration(scored: DataFrame, label: str = LABEL, bins: int = 1
 
 def late_order_lr_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Calibration of the logistic model on held-out orders, in ten probability bins."""
-    return probability_calibration(scored_test_orders(spark, folder)[LOGISTIC])
+    return probability_calibration(scored_test_orders(spark, folder, (LOGISTIC,))[LOGISTIC])
 
 
 def late_order_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +167,7 @@ def late_order_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_order_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity-based feature importances of the late-order forest."""
-    rf = fitted_models(spark, folder)[FOREST].stages[-1]
+    rf = fitted_models(spark, folder, (FOREST,))[FOREST].stages[-1]
     rows = learning.feature_importances(rf, ORDER_FEATURES)
     return spark.createDataFrame(rows, "feature string, importance double")
 

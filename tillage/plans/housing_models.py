@@ -2,8 +2,9 @@
 
 Complete block groups are split by a hash of ``block_id`` (80/20, seed 42),
 so repeated rows of a block stay on one side. Category and band indexes are
-fitted on training rows only; both learners share that preparation. Models
-are fitted once per session and input folder, then serve every query below.
+fitted on training rows only; both learners share that preparation. Each model
+is fitted at most once per session and input folder, when a query first
+needs it, then serves every query below.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ BOOSTED = "GBT (One-vs-Rest)"
 # Binary boosted models trained at once by one-vs-rest; each is its own distributed job.
 OVR_PARALLELISM = 6
 
-# Per (application, folder): the fitted models and their persisted test predictions.
-_FITTED: dict[tuple[str, str], tuple[dict[str, PipelineModel], dict[str, DataFrame]]] = {}
+# Per (application, folder): fitted models and their persisted test predictions.
+_FITTED: dict[tuple[str, str], dict[str, dict]] = {}
 
 
 def split_blocks(features: DataFrame):
@@ -46,34 +47,37 @@ def learners(parallelism: int = OVR_PARALLELISM) -> dict[str, object]:
     }
 
 
-def fit_models(train: DataFrame, parallelism: int = OVR_PARALLELISM) -> dict[str, PipelineModel]:
-    """Fit the shared preparation and both learners on ``train``."""
+def fit_models(train: DataFrame, parallelism: int = OVR_PARALLELISM,
+               only: tuple[str, ...] | None = None) -> dict[str, PipelineModel]:
+    """Fit the shared preparation and the learners (all, or those in ``only``) on ``train``."""
     prep = learning.preparation_pipeline(CATEGORICAL_FEATURES, "faixa_valor", MODEL_INPUTS)
-    return learning.fit_prepared(train, prep, learners(parallelism), spread_for=(FOREST,))
-
-
-def _trained(spark: SparkSession, folder: str):
-    """Both models fitted on the training blocks, and their decoded test predictions
-    (persisted for the session); computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _FITTED:
+    chosen = {n: l for n, l in learners(parallelism).items() if only is None or n in only}
+    return learning.fit_prepared(train, prep, chosen, spread_for=(FOREST,))
+
+
+def _trained(spark: SparkSession, folder: str, names: tuple[str, ...] = (FOREST, BOOSTED)):
+    """The named models fitted on the training blocks, and their decoded test
+    predictions (persisted for the session). Each model is fitted at most once
+    per session and folder, and only when a query needs it."""
+    state = _FITTED.setdefault((spark.sparkContext.applicationId, folder),
+                               {"models": {}, "predictions": {}})
+    missing = tuple(n for n in names if n not in state["models"])
+    if missing:
         features = complete_block_groups(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
         train, test = split_blocks(features)
-        models = fit_models(train)
-        predictions = {
-            name: decoded_predictions(model, test).persist(StorageLevel.MEMORY_AND_DISK)
-            for name, model in models.items()
-        }
-        for df in predictions.values():
-            df.count()
+        for name, model in fit_models(train, only=missing).items():
+            predictions = decoded_predictions(model, test).persist(StorageLevel.MEMORY_AND_DISK)
+            predictions.count()
+            state["models"][name] = model
+            state["predictions"][name] = predictions
         features.unpersist()
-        _FITTED[key] = (models, predictions)
-    return _FITTED[key]
+    return ({n: state["models"][n] for n in names}, {n: state["predictions"][n] for n in names})
 
 
-def fitted_models(spark: SparkSession, folder: str) -> dict[str, PipelineModel]:
-    """Both models fitted on the training blocks of ``folder``."""
-    return _trained(spark, folder)[0]
+def fitted_models(spark: SparkSession, folder: str,
+                  names: tuple[str, ...] = (FOREST, BOOSTED)) -> dict[str, PipelineModel]:
+    """The named models fitted on the training blocks of ``folder``."""
+    return _trained(spark, folder, names)[0]
 
 
 def band_names(model: PipelineModel) -> list[str]:
@@ -90,9 +94,10 @@ def decoded_predictions(model: PipelineModel, test: DataFrame) -> DataFrame:
     )
 
 
-def test_predictions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Each model's decoded predictions on the test blocks."""
-    return _trained(spark, folder)[1]
+def test_predictions(spark: SparkSession, folder: str,
+                     names: tuple[str, ...] = (FOREST, BOOSTED)) -> dict[str, DataFrame]:
+    """The named models' decoded predictions on the test blocks."""
+    return _trained(spark, folder, names)[1]
 
 
 def model_metrics(predictions: dict[str, DataFrame]) -> DataFrame:
@@ -119,12 +124,14 @@ def housing_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def housing_rf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The forest's decoded band for each held-out block group."""
-    return test_predictions(spark, folder)[FOREST].select("block_id", "faixa_valor", "predicted_band")
+    preds = test_predictions(spark, folder, (FOREST,))[FOREST]
+    return preds.select("block_id", "faixa_valor", "predicted_band")
 
 
 def housing_ovr_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The one-vs-rest boosted trees' decoded band for each held-out block group."""
-    return test_predictions(spark, folder)[BOOSTED].select("block_id", "faixa_valor", "predicted_band")
+    preds = test_predictions(spark, folder, (BOOSTED,))[BOOSTED]
+    return preds.select("block_id", "faixa_valor", "predicted_band")
 
 
 def housing_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +143,7 @@ def housing_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def housing_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity-based importances of the forest's sixteen inputs."""
-    rf = fitted_models(spark, folder)[FOREST].stages[-1]
+    rf = fitted_models(spark, folder, (FOREST,))[FOREST].stages[-1]
     names = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
     return spark.createDataFrame(learning.feature_importances(rf, names),
                                  "feature string, importance double")
