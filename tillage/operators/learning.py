@@ -21,6 +21,8 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.storagelevel import StorageLevel
 
+from tillage.runtime import scratch_root
+
 
 def category_indexer(columns: Sequence[str], suffix: str = "_index") -> StringIndexer:
     """Index categorical columns by training frequency (commonest 0, ties alphabetical).
@@ -111,9 +113,13 @@ def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Es
     over at least as many partitions as the cluster has cores: a small
     training set read from one file otherwise trains each tree level in a
     single task. The learners are independent, so they are fitted at the same
-    time from driver threads; each fit is itself distributed. Each result is
-    one ``PipelineModel`` (preparation plus learner) that scores raw rows.
+    time from driver threads; each fit is itself distributed. Tree learners
+    checkpoint their intermediate data every 10 iterations to the shared
+    checkpoint folder, so a lost executor costs at most those iterations.
+    Each result is one ``PipelineModel`` (preparation plus learner) that
+    scores raw rows.
     """
+    scratch_root(train.sparkSession)
     prep = preparation.fit(train)
     prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     cores = train.sparkSession.sparkContext.defaultParallelism
