@@ -66,3 +66,41 @@ def test_housing_feature_job(spark, odd, no_stop):
     back = read_csv(spark, out, HOUSING_FEATURES)
     assert multiset(back) == multiset(housing.housing_features(spark, odd))
     assert set(TABLES) >= {"block_groups"}
+
+
+def test_stream_jobs(spark, odd, no_stop):
+    import pyarrow.parquet as pq
+
+    from tillage.streaming import catalogue as catalogue_stream
+    from tillage.streaming import deliveries as delivery_stream
+
+    run = tempfile.mkdtemp(prefix="job-streams-")
+    products_in, lines_in = os.path.join(run, "products"), os.path.join(run, "lines")
+    os.makedirs(products_in)
+    os.makedirs(lines_in)
+    for source, target in ((table_path(odd, "products"), products_in),
+                           (table_path(odd, "order_lines"), lines_in)):
+        table = pq.read_table(source)
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(target, "a.parquet"))
+        pq.write_table(table.slice(half), os.path.join(target, "b.parquet"))
+    out = os.path.join(run, "out")
+    main(["stream-products", "--input", products_in, "--output", out,
+          "--checkpoint", os.path.join(run, "ckpt-products")])
+    assert multiset(spark.read.parquet(f"{out}/clean")) == multiset(
+        catalogue.clean_products(spark, odd))
+    summary = catalogue_stream.read_summary(spark, f"{out}/summary")
+    assert summary.count() == catalogue.product_category_summary(spark, odd).count()
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    try:
+        main(["stream-orders", "--input", lines_in, "--tables", odd, "--output", out,
+              "--checkpoint", os.path.join(run, "ckpt-orders")])
+        assert spark.conf.get(provider).endswith("RocksDBStateStoreProvider")
+    finally:
+        if before is None:
+            spark.conf.unset(provider)
+        else:
+            spark.conf.set(provider, before)
+    orders = delivery_stream.read_order_features(spark, f"{out}/orders")
+    assert multiset(orders) == multiset(deliveries.late_order_features(spark, odd))
