@@ -39,11 +39,13 @@ def test_line_scan_is_pruned_and_filtered(spark, sf0001):
 
 
 def test_rollup_needs_no_extra_shuffle(spark, sf0001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "-1")
     try:
         text = plan_text(deliveries.late_order_features(spark, sf0001))
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set(key, before) if before is not None else spark.conf.unset(key)
     # Three sort-merge joins shuffle both sides (six exchanges); the partial and
     # final aggregation by order key sit directly on top, with no exchange between.
     tree = [line.strip("+-: ").split(" (")[0] for line in text.split("\n\n")[0].splitlines()]

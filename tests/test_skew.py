@@ -53,6 +53,7 @@ def test_skewed_joins_are_split_and_exact(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
     }
+    before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
@@ -63,8 +64,11 @@ def test_skewed_joins_are_split_and_exact(spark):
             result.explain()
         final_plan = out.getvalue()
     finally:
-        for k in settings:
-            spark.conf.unset(k)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert "isFinalPlan=true" in final_plan
     assert "skew=true" in final_plan
 
