@@ -45,7 +45,10 @@ def test_rollup_needs_no_extra_shuffle(spark, sf0001):
     try:
         text = plan_text(deliveries.late_order_features(spark, sf0001))
     finally:
-        spark.conf.set(key, before) if before is not None else spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     # Three sort-merge joins shuffle both sides (six exchanges); the partial and
     # final aggregation by order key sit directly on top, with no exchange between.
     tree = [line.strip("+-: ").split(" (")[0] for line in text.split("\n\n")[0].splitlines()]

@@ -97,6 +97,14 @@ def test_tbl_quotes_are_plain_text(spark):
     assert multiset(read_tbl(spark, target, df.schema)) == multiset(df)
 
 
+def test_tbl_without_schema_names_by_position(spark):
+    df = spark.createDataFrame([(1, "a b", 2.5), (2, "c", None)], "k long, s string, x double")
+    target = scratch_dir(spark, "test-tbl-infer")
+    write_tbl(df, target)
+    named = name_columns(read_tbl(spark, target), ["k", "s", "x"])
+    assert multiset(named.select("k", "s", "x")) == multiset(df)
+
+
 def test_name_columns_drops_trailing_field(spark):
     raw = spark.createDataFrame([(1, "x", None)], "_c0 int, _c1 string, _c2 string")
     named = name_columns(raw, ["id", "name"])
