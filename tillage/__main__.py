@@ -45,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", help="stream progress folder (default under spark.checkpoint.dir)")
     p.add_argument("--continuous", action="store_true",
                    help="keep a stream running instead of processing what is there and stopping")
+    p.add_argument("--max-files-per-trigger", type=int, default=None,
+                   help="at most this many new files per stream micro-batch")
     return p
 
 
@@ -63,10 +65,11 @@ def main(argv=None) -> None:
     elif args.job == "stream-products":
         ckpt = args.checkpoint or f"{scratch_root(spark)}/stream-products"
         clean = catalogue_stream.start_clean_stream(
-            spark, args.input, f"{args.output}/clean", f"{ckpt}/clean", available_now=available_now)
+            spark, args.input, f"{args.output}/clean", f"{ckpt}/clean",
+            max_files_per_trigger=args.max_files_per_trigger, available_now=available_now)
         summary = catalogue_stream.start_summary_stream(
             spark, args.input, f"{args.output}/summary", f"{ckpt}/summary",
-            available_now=available_now)
+            max_files_per_trigger=args.max_files_per_trigger, available_now=available_now)
         clean.awaitTermination()
         summary.awaitTermination()
     elif args.job == "stream-orders":
@@ -78,7 +81,7 @@ def main(argv=None) -> None:
                    for t in ("purchase_orders", "supplier_accounts", "customer_accounts")]
         delivery_stream.start_order_features_stream(
             spark, args.input, *statics, f"{args.output}/orders", f"{ckpt}/orders",
-            available_now=available_now,
+            max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
         ).awaitTermination()
     spark.stop()
 
