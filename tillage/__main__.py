@@ -1,6 +1,6 @@
 """Run a job from the command line, taking input and output locations.
 
-    spark-submit --py-files tillage.zip -m tillage <job> --input IN --output OUT
+    spark-submit --py-files tillage.zip tillage/__main__.py <job> --input IN --output OUT
     python -m tillage <job> --input IN --output OUT
 
 Jobs:
