@@ -38,7 +38,7 @@ def test_line_scan_is_pruned_and_filtered(spark, sf0001):
     assert "l_comment" not in line_scan and "l_shipinstruct" not in line_scan
 
 
-def test_rollup_needs_no_extra_shuffle(spark, sf0001):
+def test_lines_are_combined_per_order_before_the_order_join(spark, sf0001):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "-1")
@@ -49,12 +49,15 @@ def test_rollup_needs_no_extra_shuffle(spark, sf0001):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    # Three sort-merge joins shuffle both sides (six exchanges); the partial and
-    # final aggregation by order key sit directly on top, with no exchange between.
     tree = [line.strip("+-: ").split(" (")[0] for line in text.split("\n\n")[0].splitlines()]
+    # Lines shuffle by supplier for the supplier join, then as partially combined
+    # per-order rows by order key; orders join customers (two exchanges) and then
+    # move by order key. The order join reuses the per-order partitioning: six
+    # exchanges in all, none between the final aggregation and the order join.
     assert tree.count("Exchange") == 6
-    first = tree.index("HashAggregate")
-    assert tree[first + 1] == "HashAggregate"
+    # Partial aggregation of the lines sits below the exchange, the final step above it.
+    first = tree.index("ObjectHashAggregate")
+    assert tree[first + 1] == "Exchange" and tree[first + 2] == "ObjectHashAggregate"
 
 
 def test_number_rows_matches_sorting(spark):

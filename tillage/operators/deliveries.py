@@ -117,6 +117,55 @@ def order_rollup(line_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return labelled.dropna(subset=cols).select(*cols, *carry)
 
 
+def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
+                   customers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The labelled per-order table, with the lines aggregated before the order join.
+
+    Same rows and values as ``order_rollup(line_features(...))``, with a
+    cheaper plan for large inputs. Every per-order measure but one needs only
+    line columns: quantity, lateness, and the commit date, since the mean lead
+    time is ``(sum of commit days - n * order day) / n``. The cross-border share
+    needs the customer's nation, so each order carries the list of its lines'
+    supplier nations (as long as its line count). Lines are therefore combined
+    per order map-side, where the lines of an order sit together in the
+    input. Only one row per order is then shuffled and joined to orders and
+    customers, instead of one row per line. The join and the final step stay
+    on the order key. All sums are of integers, so the results are exact.
+    ``carry`` names order columns to keep (such as ``o_custkey`` or ``o_orderdate``).
+    """
+    l = _dated_lines(lines, ()).filter(
+        F.col("l_quantity").isNotNull()
+        & F.col("l_commitdate").isNotNull()
+        & F.col("l_receiptdate").isNotNull()
+    )
+    s = suppliers.select("s_suppkey", "s_nationkey").filter(F.col("s_nationkey").isNotNull())
+    with_supplier = l.join(s, l["l_suppkey"] == s["s_suppkey"], "inner")
+    per_order = with_supplier.groupBy("l_orderkey").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("l_quantity").alias("total_volume"),
+        F.sum(F.unix_date("l_commitdate").cast("long")).alias("_commit_days"),
+        F.sum(after_flag("l_receiptdate", "l_commitdate")).cast("long").alias("_late"),
+        F.collect_list("s_nationkey").alias("_supplier_nations"),
+    )
+    o = orders.select("o_orderkey", "o_custkey", iso_date("o_orderdate").alias("o_orderdate"))
+    o = o.filter(F.col("o_orderdate").isNotNull())
+    c = customers.select("c_custkey", "c_nationkey").filter(F.col("c_nationkey").isNotNull())
+    oc = o.join(c, o["o_custkey"] == c["c_custkey"], "inner")
+    joined = per_order.join(oc, per_order["l_orderkey"] == oc["o_orderkey"], "inner")
+    n = F.col("_n")
+    cross_border = F.size(F.filter("_supplier_nations", lambda k: k != F.col("c_nationkey")))
+    lead_days = F.col("_commit_days") - n * F.unix_date("o_orderdate").cast("long")
+    labelled = joined.select(
+        "o_orderkey", "total_volume",
+        (lead_days / n).alias("avg_expected_lead_time"),
+        (cross_border / n).alias("avg_logistic_distance"),
+        (F.col("_late") / n).alias("late_ratio"),
+        *carry,
+    ).withColumn("is_late", threshold_label("late_ratio", 0.5))
+    cols = ["o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late"]
+    return labelled.dropna(subset=cols).select(*cols, *carry)
+
+
 def line_fates(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
                customers: DataFrame) -> DataFrame:
     """Every line with the first reason it is lost, or ``kept``.

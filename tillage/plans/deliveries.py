@@ -19,7 +19,7 @@ from tillage.operators.deliveries import (
     ORDER_FEATURES,
     line_fates,
     line_features,
-    order_rollup,
+    order_features,
 )
 from tillage.operators.duplicates import repeated_keys
 from tillage.operators.profiling import date_text_quality
@@ -50,8 +50,11 @@ def usable_lines(spark: SparkSession, folder: str, carry=(), order_carry=()) ->
 
 
 def labelled_orders(spark: SparkSession, folder: str, carry=()) -> DataFrame:
-    """The labelled per-order table, optionally with per-order columns such as ``o_custkey``."""
-    return order_rollup(usable_lines(spark, folder), carry=carry)
+    """The labelled per-order table, optionally with per-order columns such as ``o_custkey``.
+
+    Lines are aggregated per order before the order join (see ``order_features``).
+    """
+    return order_features(*order_tables(spark, folder), carry=carry)
 
 
 # ---------------------------------------------------------------- line level
@@ -81,7 +84,7 @@ def late_order_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         {s: s for s in ("lines_loaded", "lines_joined", "lines_usable")},
         "stage", "rows",
     )
-    orders = order_rollup(line_features(*tables)).agg(F.count(F.lit(1)).alias("rows"))
+    orders = order_features(*tables).agg(F.count(F.lit(1)).alias("rows"))
     return stacked.unionByName(orders.select(F.lit("orders").alias("stage"), "rows"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tillage.operators import learning
-from tillage.operators.deliveries import ORDER_FEATURES, line_features, order_rollup
+from tillage.operators.deliveries import ORDER_FEATURES, line_features, order_features
 from tillage.operators.evaluation import auc_roc, class_metrics, confusion
 from tillage.operators.splitting import split
 from tillage.operators.summaries import class_counts, row_counts
@@ -216,7 +216,8 @@ def run_late_order_job(spark: SparkSession, input_folder: str, output_folder: st
     out = output_folder.rstrip("/")
     lines, orders, suppliers, customers = _read_order_tables(spark, input_folder, input_format)
     usable = line_features(lines, orders, suppliers, customers)
-    per_order = order_rollup(usable).persist(StorageLevel.MEMORY_AND_DISK)
+    per_order = order_features(lines, orders, suppliers, customers).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         write_csv(per_order, f"{out}/agg_df")
         train, test = split_orders(per_order)
