@@ -11,7 +11,7 @@ import random
 import duckdb
 
 from helpers import normalise
-from tillage.operators.deliveries import line_features, order_rollup
+from tillage.operators.deliveries import line_features, order_features, order_rollup
 from tillage.plans import deliveries
 from tillage.sources.schemas import (
     CUSTOMER_ACCOUNTS, ORDER_LINES, PURCHASE_ORDERS, SUPPLIER_ACCOUNTS,
@@ -63,6 +63,7 @@ def test_skewed_joins_are_split_and_exact(spark):
         with contextlib.redirect_stdout(out):
             result.explain()
         final_plan = out.getvalue()
+        combined_rows = order_features(*tables).collect()
     finally:
         for k, v in before.items():
             if v is None:
@@ -78,3 +79,4 @@ def test_skewed_joins_are_split_and_exact(spark):
         con.register(name, df.toPandas())
     want = con.execute(deliveries.LATE_ORDER_FEATURES_SQL).fetchall()
     assert normalise(rows, 9) == normalise(want, 9)
+    assert normalise(combined_rows, 9) == normalise(want, 9)
