@@ -104,3 +104,6 @@ def test_stream_jobs(spark, odd, no_stop):
             spark.conf.set(provider, before)
     orders = delivery_stream.read_order_features(spark, f"{out}/orders")
     assert multiset(orders) == multiset(deliveries.late_order_features(spark, odd))
+    suppliers = delivery_stream.read_supplier_counts(spark, f"{out}/suppliers")
+    want = deliveries.supplier_late_rates(spark, odd).select("l_suppkey", "lines", "late_lines")
+    assert multiset(suppliers) == multiset(want)

@@ -11,7 +11,8 @@ Jobs:
   stream-products  watch a folder of catalogue files -> OUT/clean (append) and
                    OUT/summary (latest per category), progress in the checkpoint folder
   stream-orders    watch a folder of order-line files; static tables from --tables
-                   -> OUT/orders (latest per order), progress in the checkpoint folder
+                   -> OUT/orders (latest per order) and OUT/suppliers (latest
+                   per supplier), progress in the checkpoint folder
 
 The session is the caller's (cluster, memory, shuffle partitions); only the
 application name is set here.
@@ -79,10 +80,16 @@ def main(argv=None) -> None:
         ckpt = args.checkpoint or f"{scratch_root(spark)}/stream-orders"
         statics = [read_table(spark, args.tables, t)
                    for t in ("purchase_orders", "supplier_accounts", "customer_accounts")]
-        delivery_stream.start_order_features_stream(
+        orders = delivery_stream.start_order_features_stream(
             spark, args.input, *statics, f"{args.output}/orders", f"{ckpt}/orders",
             max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
-        ).awaitTermination()
+        )
+        suppliers = delivery_stream.start_supplier_counts_stream(
+            spark, args.input, *statics, f"{args.output}/suppliers", f"{ckpt}/suppliers",
+            max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
+        )
+        orders.awaitTermination()
+        suppliers.awaitTermination()
     spark.stop()
 
 
