@@ -62,24 +62,26 @@ def test_order_stream_counts_late_lines_once(spark, odd):
     landing, out, ckpt = (os.path.join(run, x) for x in ("in", "out", "ckpt"))
     os.makedirs(landing)
     src = table_path(odd, "order_lines")
-    statics = [read_table(spark, odd, t)
-               for t in ("purchase_orders", "supplier_accounts", "customer_accounts")]
+    dims = delivery_stream.Dimensions(spark, *[
+        read_table(spark, odd, t)
+        for t in ("purchase_orders", "supplier_accounts", "customer_accounts")])
     # The last slice holds the lines that arrive after newer ones.
     land(src, landing, 0, 4, 6)
     delivery_stream.start_order_features_stream(
-        spark, landing, *statics, out, ckpt, max_files_per_trigger=2).awaitTermination()
+        spark, landing, dims, out, ckpt, max_files_per_trigger=2).awaitTermination()
     land(src, landing, 4, 6, 6)
     delivery_stream.start_order_features_stream(
-        spark, landing, *statics, out, ckpt, max_files_per_trigger=1).awaitTermination()
+        spark, landing, dims, out, ckpt, max_files_per_trigger=1).awaitTermination()
     got = delivery_stream.read_order_features(spark, out)
     assert multiset(got) == multiset(deliveries.late_order_features(spark, odd))
 
     counts_out, counts_ckpt = os.path.join(run, "counts"), os.path.join(run, "counts-ckpt")
     delivery_stream.start_supplier_counts_stream(
-        spark, landing, *statics, counts_out, counts_ckpt, max_files_per_trigger=3).awaitTermination()
+        spark, landing, dims, counts_out, counts_ckpt, max_files_per_trigger=3).awaitTermination()
     got = delivery_stream.read_supplier_counts(spark, counts_out)
     want = deliveries.supplier_late_rates(spark, odd).select("l_suppkey", "lines", "late_lines")
     assert multiset(got) == multiset(want)
+    dims.release()
 
 
 def test_registered_streams_equal_batch(spark, sf0001):
@@ -112,3 +114,37 @@ def test_snapshots_keep_the_latest_versions(spark, odd):
     got = catalogue_stream.read_summary(spark, out)
     want = catalogue.product_category_summary(spark, odd).drop("position")
     assert multiset(got) == multiset(want)
+
+
+def test_micro_batches_do_not_reshuffle_the_static_sides(spark, sf0001):
+    import contextlib
+    import io
+
+    from tillage.sources.tables import stream_location
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "-1")
+    run = tempfile.mkdtemp(prefix="stream-plan-")
+    dims = delivery_stream.prepare_dimensions(spark, sf0001)
+    try:
+        source, glob = stream_location(sf0001, "order_lines")
+        query = delivery_stream.start_order_features_stream(
+            spark, source, dims, os.path.join(run, "out"), os.path.join(run, "ckpt"), glob=glob)
+        query.awaitTermination()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            query.explain()
+        plan = out.getvalue()
+    finally:
+        dims.release()
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    assert plan.count("InMemoryTableScan") == 2
+    # Only the batch's lines move to meet the persisted sides; the sides keep the
+    # partitioning they were persisted with.
+    assert "Exchange hashpartitioning(l_orderkey" in plan
+    assert not any("ENSURE_REQUIREMENTS" in line and "hashpartitioning(o_orderkey" in line
+                   for line in plan.splitlines())

@@ -29,7 +29,6 @@ from tillage.plans.delivery_models import run_late_order_job
 from tillage.plans.housing import run_housing_feature_job
 from tillage.plans.housing_models import run_housing_model_job
 from tillage.runtime import scratch_root
-from tillage.sources import read_table
 from tillage.streaming import catalogue as catalogue_stream
 from tillage.streaming import deliveries as delivery_stream
 
@@ -78,18 +77,20 @@ def main(argv=None) -> None:
             raise SystemExit("stream-orders needs --tables")
         delivery_stream.use_rocksdb_state(spark)
         ckpt = args.checkpoint or f"{scratch_root(spark)}/stream-orders"
-        statics = [read_table(spark, args.tables, t)
-                   for t in ("purchase_orders", "supplier_accounts", "customer_accounts")]
-        orders = delivery_stream.start_order_features_stream(
-            spark, args.input, *statics, f"{args.output}/orders", f"{ckpt}/orders",
-            max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
-        )
-        suppliers = delivery_stream.start_supplier_counts_stream(
-            spark, args.input, *statics, f"{args.output}/suppliers", f"{ckpt}/suppliers",
-            max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
-        )
-        orders.awaitTermination()
-        suppliers.awaitTermination()
+        dims = delivery_stream.prepare_dimensions(spark, args.tables)
+        try:
+            orders = delivery_stream.start_order_features_stream(
+                spark, args.input, dims, f"{args.output}/orders", f"{ckpt}/orders",
+                max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
+            )
+            suppliers = delivery_stream.start_supplier_counts_stream(
+                spark, args.input, dims, f"{args.output}/suppliers", f"{ckpt}/suppliers",
+                max_files_per_trigger=args.max_files_per_trigger, available_now=available_now,
+            )
+            orders.awaitTermination()
+            suppliers.awaitTermination()
+        finally:
+            dims.release()
     spark.stop()
 
 

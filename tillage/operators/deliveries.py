@@ -66,6 +66,38 @@ def joined_lines(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
     return with_supplier.join(oc, with_supplier["l_orderkey"] == oc["o_orderkey"], "inner")
 
 
+def order_side(orders: DataFrame, customers: DataFrame,
+               order_carry: Sequence[str] = ()) -> DataFrame:
+    """Usable orders joined to their customer's nation: order date read, nulls dropped."""
+    o = orders.select("o_orderkey", "o_custkey", iso_date("o_orderdate").alias("o_orderdate"),
+                      *order_carry)
+    o = o.filter(F.col("o_orderdate").isNotNull())
+    c = customers.select("c_custkey", "c_nationkey").filter(F.col("c_nationkey").isNotNull())
+    return o.join(c, o["o_custkey"] == c["c_custkey"], "inner")
+
+
+def supplier_side(suppliers: DataFrame) -> DataFrame:
+    """Suppliers with a known nation."""
+    return suppliers.select("s_suppkey", "s_nationkey").filter(F.col("s_nationkey").isNotNull())
+
+
+def lines_with_sides(lines: DataFrame, supplier_rows: DataFrame, order_rows: DataFrame,
+                     carry: Sequence[str] = (), order_carry: Sequence[str] = ()) -> DataFrame:
+    """Usable lines joined to prepared supplier and order sides, with the line features."""
+    l = _dated_lines(lines, carry).filter(
+        F.col("l_quantity").isNotNull()
+        & F.col("l_commitdate").isNotNull()
+        & F.col("l_receiptdate").isNotNull()
+    )
+    with_supplier = l.join(supplier_rows, l["l_suppkey"] == supplier_rows["s_suppkey"], "inner")
+    joined = with_supplier.join(
+        order_rows, with_supplier["l_orderkey"] == order_rows["o_orderkey"], "inner")
+    derived = joined.withColumns(_line_derivations())
+    return derived.select(
+        *LINE_FEATURE_COLUMNS, *carry, *order_carry, "s_nationkey", "c_nationkey", "o_orderdate"
+    )
+
+
 def line_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
                   customers: DataFrame, carry: Sequence[str] = (),
                   order_carry: Sequence[str] = ()) -> DataFrame:
@@ -77,23 +109,8 @@ def line_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
     ``order_carry`` extra order columns (for example ``o_orderpriority``);
     ``s_nationkey``, ``c_nationkey`` and ``o_orderdate`` are kept as well.
     """
-    l = _dated_lines(lines, carry).filter(
-        F.col("l_quantity").isNotNull()
-        & F.col("l_commitdate").isNotNull()
-        & F.col("l_receiptdate").isNotNull()
-    )
-    s = suppliers.select("s_suppkey", "s_nationkey").filter(F.col("s_nationkey").isNotNull())
-    o = orders.select("o_orderkey", "o_custkey", iso_date("o_orderdate").alias("o_orderdate"),
-                      *order_carry)
-    o = o.filter(F.col("o_orderdate").isNotNull())
-    c = customers.select("c_custkey", "c_nationkey").filter(F.col("c_nationkey").isNotNull())
-    oc = o.join(c, o["o_custkey"] == c["c_custkey"], "inner")
-    with_supplier = l.join(s, l["l_suppkey"] == s["s_suppkey"], "inner")
-    joined = with_supplier.join(oc, with_supplier["l_orderkey"] == oc["o_orderkey"], "inner")
-    derived = joined.withColumns(_line_derivations())
-    return derived.select(
-        *LINE_FEATURE_COLUMNS, *carry, *order_carry, "s_nationkey", "c_nationkey", "o_orderdate"
-    )
+    return lines_with_sides(lines, supplier_side(suppliers),
+                            order_side(orders, customers, order_carry), carry, order_carry)
 
 
 def order_rollup(line_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -138,7 +155,7 @@ def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
         & F.col("l_commitdate").isNotNull()
         & F.col("l_receiptdate").isNotNull()
     )
-    s = suppliers.select("s_suppkey", "s_nationkey").filter(F.col("s_nationkey").isNotNull())
+    s = supplier_side(suppliers)
     with_supplier = l.join(s, l["l_suppkey"] == s["s_suppkey"], "inner")
     per_order = with_supplier.groupBy("l_orderkey").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -147,10 +164,7 @@ def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
         F.sum(after_flag("l_receiptdate", "l_commitdate")).cast("long").alias("_late"),
         F.collect_list("s_nationkey").alias("_supplier_nations"),
     )
-    o = orders.select("o_orderkey", "o_custkey", iso_date("o_orderdate").alias("o_orderdate"))
-    o = o.filter(F.col("o_orderdate").isNotNull())
-    c = customers.select("c_custkey", "c_nationkey").filter(F.col("c_nationkey").isNotNull())
-    oc = o.join(c, o["o_custkey"] == c["c_custkey"], "inner")
+    oc = order_side(orders, customers, [c for c in carry if c not in ("o_custkey", "o_orderdate")])
     joined = per_order.join(oc, per_order["l_orderkey"] == oc["o_orderkey"], "inner")
     n = F.col("_n")
     cross_border = F.size(F.filter("_supplier_nations", lambda k: k != F.col("c_nationkey")))

@@ -15,8 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from tillage.operators.deliveries import ORDER_FEATURES, line_features, order_rollup
+from pyspark.storagelevel import StorageLevel
+
+from tillage.operators.deliveries import (
+    ORDER_FEATURES,
+    line_features,
+    lines_with_sides,
+    order_rollup,
+    order_side,
+    supplier_side,
+)
 from tillage.plans.deliveries import SUPPLIER_LATE_RATES_SQL
 from tillage.runtime import scratch_dir
 from tillage.sources import read_table
@@ -38,6 +46,34 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB)
 
 
+class Dimensions:
+    """The static sides of the order-line stream, prepared once for every micro-batch.
+
+    Without this, each micro-batch would re-read orders, customers and
+    suppliers and shuffle them again to meet the batch's lines. Here the
+    supplier rows are hash-partitioned by supplier key and the order rows
+    (orders joined to their customer's nation) by order key, both into the
+    session's shuffle-partition count, persisted and materialised. A
+    micro-batch then shuffles only its own lines to meet them, and the
+    per-order state reuses the order-key partitioning. Call ``release`` when
+    the streams are stopped.
+    """
+
+    def __init__(self, spark: SparkSession, orders: DataFrame, suppliers: DataFrame,
+                 customers: DataFrame):
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.supplier_rows = supplier_side(suppliers).repartition(partitions, "s_suppkey").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self.order_rows = order_side(orders, customers).repartition(partitions, "o_orderkey").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self.supplier_rows.count()
+        self.order_rows.count()
+
+    def release(self) -> None:
+        self.supplier_rows.unpersist()
+        self.order_rows.unpersist()
+
+
 def _line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None,
                  glob: str | None = None):
     reader = spark.readStream.schema(ORDER_LINES)
@@ -58,25 +94,25 @@ def _start(result: DataFrame, output: str, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def start_order_features_stream(spark: SparkSession, source: str, orders: DataFrame,
-                                suppliers: DataFrame, customers: DataFrame, output: str,
-                                checkpoint: str, max_files_per_trigger: int | None = None,
+def start_order_features_stream(spark: SparkSession, source: str, dims: Dimensions,
+                                output: str, checkpoint: str,
+                                max_files_per_trigger: int | None = None,
                                 available_now: bool = True,
                                 glob: str | None = None) -> StreamingQuery:
     """Maintain the labelled per-order table in ``output`` as line files arrive in ``source``."""
-    usable = line_features(_line_stream(spark, source, max_files_per_trigger, glob),
-                           orders, suppliers, customers)
+    usable = lines_with_sides(_line_stream(spark, source, max_files_per_trigger, glob),
+                              dims.supplier_rows, dims.order_rows)
     return _start(order_rollup(usable), output, checkpoint, available_now, ["o_orderkey"])
 
 
-def start_supplier_counts_stream(spark: SparkSession, source: str, orders: DataFrame,
-                                 suppliers: DataFrame, customers: DataFrame, output: str,
-                                 checkpoint: str, max_files_per_trigger: int | None = None,
+def start_supplier_counts_stream(spark: SparkSession, source: str, dims: Dimensions,
+                                 output: str, checkpoint: str,
+                                 max_files_per_trigger: int | None = None,
                                  available_now: bool = True,
                                  glob: str | None = None) -> StreamingQuery:
     """Maintain usable and late line counts per supplier in ``output``."""
-    usable = line_features(_line_stream(spark, source, max_files_per_trigger, glob),
-                           orders, suppliers, customers)
+    usable = lines_with_sides(_line_stream(spark, source, max_files_per_trigger, glob),
+                              dims.supplier_rows, dims.order_rows)
     counts = usable.groupBy("l_suppkey").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("is_late").cast("long").alias("late_lines")
     )
@@ -102,21 +138,24 @@ def read_supplier_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest_versions(spark, output, ["l_suppkey"], SUPPLIER_COLUMNS, empty)
 
 
-def _static_tables(spark: SparkSession, folder: str):
-    return (read_table(spark, folder, "purchase_orders"),
-            read_table(spark, folder, "supplier_accounts"),
-            read_table(spark, folder, "customer_accounts"))
+def prepare_dimensions(spark: SparkSession, folder: str) -> Dimensions:
+    """The static sides from the order tables of ``folder``."""
+    return Dimensions(spark, read_table(spark, folder, "purchase_orders"),
+                      read_table(spark, folder, "supplier_accounts"),
+                      read_table(spark, folder, "customer_accounts"))
 
 
 def late_order_features_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ``order_lines`` of ``folder`` into the per-order table; return its latest state."""
     run = scratch_dir(spark, "order-features-stream")
     source, glob = stream_location(folder, "order_lines")
-    query = start_order_features_stream(
-        spark, source, *_static_tables(spark, folder), f"{run}/out", f"{run}/checkpoint",
-        glob=glob,
-    )
-    query.awaitTermination()
+    dims = prepare_dimensions(spark, folder)
+    try:
+        start_order_features_stream(
+            spark, source, dims, f"{run}/out", f"{run}/checkpoint", glob=glob,
+        ).awaitTermination()
+    finally:
+        dims.release()
     return read_order_features(spark, f"{run}/out")
 
 
@@ -124,11 +163,13 @@ def supplier_late_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ``order_lines`` of ``folder`` into per-supplier counts; return their latest state."""
     run = scratch_dir(spark, "supplier-counts-stream")
     source, glob = stream_location(folder, "order_lines")
-    query = start_supplier_counts_stream(
-        spark, source, *_static_tables(spark, folder), f"{run}/out", f"{run}/checkpoint",
-        glob=glob,
-    )
-    query.awaitTermination()
+    dims = prepare_dimensions(spark, folder)
+    try:
+        start_supplier_counts_stream(
+            spark, source, dims, f"{run}/out", f"{run}/checkpoint", glob=glob,
+        ).awaitTermination()
+    finally:
+        dims.release()
     return read_supplier_counts(spark, f"{run}/out")
 
 
