@@ -99,3 +99,12 @@ def test_joined_lines_counts_the_joined_stage(spark, odd):
     stages = {r.stage: r.rows for r in deliveries.late_order_stage_counts(spark, odd).collect()}
     assert joined_lines(*tables).count() == stages["lines_joined"]
     assert read_table(spark, odd, "order_lines").count() == stages["lines_loaded"]
+
+
+def test_fate_counts_equal_per_line_fates(spark, odd):
+    from tillage.operators.deliveries import fate_counts, line_fates
+
+    tables = deliveries.order_tables(spark, odd)
+    per_line = {r.reason: r.n for r in line_fates(*tables).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert {r.reason: r.lines for r in fate_counts(*tables).collect()} == per_line

@@ -210,3 +210,48 @@ def line_fates(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
         .otherwise("kept")
     )
     return x.select(reason.alias("reason"))
+
+
+FATES = ("no_order", "no_supplier", "no_customer", "incomplete", "kept")
+
+
+def fate_counts(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
+                customers: DataFrame) -> DataFrame:
+    """Lines per reason they are lost (as in ``line_fates``), without a shuffle per line.
+
+    Lines are joined to suppliers and counted per order map-side: without a
+    supplier, with a missing line value, or complete. One row per order then
+    meets its order and customer, and the order-level checks decide which
+    reason each of those counts belongs to. One row per reason that occurs
+    (``reason``, ``lines``).
+    """
+    l = _dated_lines(lines, ())
+    s = suppliers.select("s_suppkey", "s_nationkey")
+    ls = l.join(s, l["l_suppkey"] == s["s_suppkey"], "left")
+    found = F.col("s_suppkey").isNotNull()
+    line_gap = (F.col("l_quantity").isNull() | F.col("l_commitdate").isNull()
+                | F.col("l_receiptdate").isNull() | F.col("s_nationkey").isNull())
+    per_order = ls.groupBy("l_orderkey").agg(
+        F.count_if(~found).alias("_no_supplier"),
+        F.count_if(found & line_gap).alias("_gap"),
+        F.count_if(found & ~line_gap).alias("_whole"),
+    )
+    oc = _orders_with_customers(orders, customers, "left")
+    x = per_order.join(oc, per_order["l_orderkey"] == oc["o_orderkey"], "left")
+    no_order = F.col("o_orderkey").isNull()
+    no_customer = ~no_order & F.col("c_custkey").isNull()
+    order_gap = F.col("o_orderdate").isNull() | F.col("c_nationkey").isNull()
+    usable_order = ~no_order & ~no_customer
+    found_lines = F.col("_gap") + F.col("_whole")
+    zero = F.lit(0).cast("long")
+    counts = x.agg(
+        F.sum(F.when(no_order, F.col("_no_supplier") + found_lines).otherwise(zero)).alias("no_order"),
+        F.sum(F.when(~no_order, F.col("_no_supplier")).otherwise(zero)).alias("no_supplier"),
+        F.sum(F.when(no_customer, found_lines).otherwise(zero)).alias("no_customer"),
+        F.sum(F.when(usable_order & order_gap, found_lines)
+              .when(usable_order, F.col("_gap")).otherwise(zero)).alias("incomplete"),
+        F.sum(F.when(usable_order & ~order_gap, F.col("_whole")).otherwise(zero)).alias("kept"),
+    )
+    pairs = ", ".join(f"'{r}', coalesce(`{r}`, 0L)" for r in FATES)
+    stacked = counts.selectExpr(f"stack({len(FATES)}, {pairs}) AS (reason, lines)")
+    return stacked.filter(F.col("lines") > 0)

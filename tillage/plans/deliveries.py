@@ -17,7 +17,7 @@ from tillage.functions import iso_date
 from tillage.operators.deliveries import (
     LINE_FEATURE_COLUMNS,
     ORDER_FEATURES,
-    line_fates,
+    fate_counts,
     line_features,
     order_features,
 )
@@ -66,18 +66,19 @@ def late_line_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_order_join_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Lines counted by the first reason they are lost in the joins, or ``kept``."""
-    fates = line_fates(*order_tables(spark, folder))
-    return fates.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    return fate_counts(*order_tables(spark, folder))
 
 
 def late_order_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded, joined, usable, and orders labelled."""
     tables = order_tables(spark, folder)
-    fates = line_fates(*tables)
+    fates = fate_counts(*tables)
     line_stages = fates.agg(
-        F.count(F.lit(1)).alias("lines_loaded"),
-        F.count_if(F.col("reason").isin("incomplete", "kept")).alias("lines_joined"),
-        F.count_if(F.col("reason") == "kept").alias("lines_usable"),
+        F.sum("lines").alias("lines_loaded"),
+        F.sum(F.when(F.col("reason").isin("incomplete", "kept"), F.col("lines"))
+              .otherwise(F.lit(0).cast("long"))).alias("lines_joined"),
+        F.sum(F.when(F.col("reason") == "kept", F.col("lines"))
+              .otherwise(F.lit(0).cast("long"))).alias("lines_usable"),
     )
     stacked = stack_counts(
         line_stages,
