@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tillage.operators import learning
-from tillage.operators.deliveries import ORDER_FEATURES, line_features, order_features
+from tillage.operators.deliveries import ORDER_FEATURES, fate_counts, order_features
 from tillage.operators.evaluation import auc_roc, class_metrics, confusion
 from tillage.operators.splitting import split
 from tillage.operators.summaries import class_counts, row_counts
@@ -215,15 +215,20 @@ def run_late_order_job(spark: SparkSession, input_folder: str, output_folder: st
     """
     out = output_folder.rstrip("/")
     lines, orders, suppliers, customers = _read_order_tables(spark, input_folder, input_format)
-    usable = line_features(lines, orders, suppliers, customers)
+    fates = {r.reason: r.lines for r in fate_counts(lines, orders, suppliers, customers).collect()}
     per_order = order_features(lines, orders, suppliers, customers).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         write_csv(per_order, f"{out}/agg_df")
         train, test = split_orders(per_order)
+        line_stages = spark.createDataFrame(
+            [("lines_loaded", sum(fates.values())),
+             ("lines_joined", fates.get("incomplete", 0) + fates.get("kept", 0)),
+             ("lines_usable", fates.get("kept", 0))],
+            "stage string, rows bigint",
+        )
         write_csv(
-            row_counts({"lines_loaded": lines, "lines_usable": usable, "orders": per_order,
-                        "train": train, "test": test}),
+            line_stages.unionByName(row_counts({"orders": per_order, "train": train, "test": test})),
             f"{out}/stage_counts", single_file=True,
         )
         write_csv(class_counts(per_order, LABEL, "orders"), f"{out}/class_counts", single_file=True)
