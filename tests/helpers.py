@@ -24,7 +24,9 @@ def normalise(rows, places: int | None = None):
     for r in rows:
         vals = []
         for v in tuple(r):
-            if isinstance(v, float) and places is not None:
+            if isinstance(v, float) and v != v:
+                v = "NaN"
+            elif isinstance(v, float) and places is not None:
                 v = round(v, places)
             elif v is not None and not isinstance(v, (int, float, str, bool)):
                 v = str(v)

@@ -35,7 +35,10 @@ def skewed_tables(spark):
             supp = 1 if rnd.random() < 1 / 3 else rnd.randint(2, 32)
             commit = f"2021-04-{rnd.randint(1, 28):02d}"
             receipt = f"2021-04-{rnd.randint(1, 30):02d}" if rnd.random() > 0.02 else ""
-            lines.append((o, 1, supp, n, float(rnd.randint(1, 50)) if n % 13 else None,
+            quantity = float(rnd.randint(1, 50)) if n % 13 else None
+            if o == 11 and n == 1:
+                quantity = float("nan")  # made-up unreadable quantity, kept as the value it is
+            lines.append((o, 1, supp, n, quantity,
                           1.0, 0.0, 0.0, "N", "O", "2021-03-30", commit, receipt,
                           "NONE", "AIR", "x"))
     return (spark.createDataFrame(lines, ORDER_LINES), spark.createDataFrame(orders, PURCHASE_ORDERS),
@@ -76,7 +79,7 @@ def test_skewed_joins_are_split_and_exact(spark):
     con = duckdb.connect()
     for name, df in zip(("order_lines", "purchase_orders", "supplier_accounts",
                          "customer_accounts"), tables):
-        con.register(name, df.toPandas())
+        con.register(name, df.toArrow())
     want = con.execute(deliveries.LATE_ORDER_FEATURES_SQL).fetchall()
     assert normalise(rows, 9) == normalise(want, 9)
     assert normalise(combined_rows, 9) == normalise(want, 9)

@@ -130,8 +130,7 @@ def order_rollup(line_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     aggs += [F.max(c).alias(c) for c in carry]
     per_order = line_rows.groupBy("o_orderkey").agg(*aggs)
     labelled = per_order.withColumn("is_late", threshold_label("late_ratio", 0.5))
-    cols = ["o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late"]
-    return labelled.dropna(subset=cols).select(*cols, *carry)
+    return labelled.select("o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late", *carry)
 
 
 def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
@@ -176,8 +175,7 @@ def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
         (F.col("_late") / n).alias("late_ratio"),
         *carry,
     ).withColumn("is_late", threshold_label("late_ratio", 0.5))
-    cols = ["o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late"]
-    return labelled.dropna(subset=cols).select(*cols, *carry)
+    return labelled.select("o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late", *carry)
 
 
 def line_fates(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
