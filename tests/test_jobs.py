@@ -107,3 +107,16 @@ def test_stream_jobs(spark, odd, no_stop):
     suppliers = delivery_stream.read_supplier_counts(spark, f"{out}/suppliers")
     want = deliveries.supplier_late_rates(spark, odd).select("l_suppkey", "lines", "late_lines")
     assert multiset(suppliers) == multiset(want)
+
+
+def test_catalogue_job_from_csv(spark, odd, no_stop):
+    from tillage.sources import write_csv
+    from tillage.sources.schemas import PRODUCTS
+
+    raw_csv = scratch_dir(spark, "job-products-csv")
+    write_csv(read_table(spark, odd, "products"), raw_csv)
+    out = tempfile.mkdtemp(prefix="job-catalogue-csv-")
+    main(["clean-products", "--input", raw_csv, "--format", "csv", "--output", out])
+    full = read_csv(spark, f"{out}/full", CLEAN_PRODUCTS)
+    assert multiset(full) == multiset(catalogue.clean_products(spark, odd))
+    assert read_csv(spark, raw_csv, PRODUCTS).count() == read_table(spark, odd, "products").count()
