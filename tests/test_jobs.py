@@ -120,3 +120,14 @@ def test_catalogue_job_from_csv(spark, odd, no_stop):
     full = read_csv(spark, f"{out}/full", CLEAN_PRODUCTS)
     assert multiset(full) == multiset(catalogue.clean_products(spark, odd))
     assert read_csv(spark, raw_csv, PRODUCTS).count() == read_table(spark, odd, "products").count()
+
+
+def test_housing_feature_job_from_csv(spark, odd, no_stop):
+    from tillage.sources import write_csv
+
+    raw_csv = scratch_dir(spark, "job-block-groups-csv")
+    write_csv(read_table(spark, odd, "block_groups"), raw_csv)
+    out = tempfile.mkdtemp(prefix="job-housing-csv-")
+    main(["housing-features", "--input", raw_csv, "--format", "csv", "--output", out])
+    back = read_csv(spark, out, HOUSING_FEATURES)
+    assert multiset(back) == multiset(housing.housing_features(spark, odd))
