@@ -131,3 +131,17 @@ def test_housing_feature_job_from_csv(spark, odd, no_stop):
     main(["housing-features", "--input", raw_csv, "--format", "csv", "--output", out])
     back = read_csv(spark, out, HOUSING_FEATURES)
     assert multiset(back) == multiset(housing.housing_features(spark, odd))
+
+
+def test_housing_model_job(spark, sf0001, no_stop):
+    out = tempfile.mkdtemp(prefix="job-housing-models-")
+    main(["housing-models", "--input", sf0001, "--output", out])
+    metrics = spark.read.option("header", True).csv(f"{out}/metrics").collect()
+    assert {r.model for r in metrics} == {"Random Forest", "GBT (One-vs-Rest)"}
+    stages = {r.stage: int(r.rows) for r in
+              spark.read.option("header", True).csv(f"{out}/stage_counts").collect()}
+    assert stages["train"] + stages["test"] == stages["complete"]
+    bands = spark.read.option("header", True).csv(f"{out}/train_band_counts").collect()
+    assert sum(int(r.block_groups) for r in bands) == stages["train"]
+    for folder in ("rf_predictions", "ovr_predictions"):
+        assert spark.read.option("header", True).csv(f"{out}/{folder}").count() <= stages["test"]
