@@ -163,8 +163,12 @@ def run_housing_model_job(spark: SparkSession, input_folder: str, output_folder:
     models = fit_models(train, parallelism)
     predictions = {name: decoded_predictions(m, test).persist(StorageLevel.MEMORY_AND_DISK)
                    for name, m in models.items()}
-    write_csv(predictions[FOREST].select("block_id", "faixa_valor", "predicted_band"),
-              f"{out}/rf_predictions")
-    write_csv(predictions[BOOSTED].select("block_id", "faixa_valor", "predicted_band"),
-              f"{out}/ovr_predictions")
-    write_csv(model_metrics(predictions), f"{out}/metrics", single_file=True)
+    try:
+        write_csv(predictions[FOREST].select("block_id", "faixa_valor", "predicted_band"),
+                  f"{out}/rf_predictions")
+        write_csv(predictions[BOOSTED].select("block_id", "faixa_valor", "predicted_band"),
+                  f"{out}/ovr_predictions")
+        write_csv(model_metrics(predictions), f"{out}/metrics", single_file=True)
+    finally:
+        for df in predictions.values():
+            df.unpersist()
