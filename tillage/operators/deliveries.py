@@ -13,6 +13,14 @@ partitioning and needs no further shuffle.
 Null drops come before the joins: every dropped value belongs to one input,
 so filtering the inputs is the same as filtering the joined rows, and the
 joins get smaller inputs.
+
+The per-order table (``order_features``) and the join-loss counts
+(``fate_counts``) go one step further. Lines are combined per order map-side
+right after the supplier join, so one row per order, not one per line, is
+shuffled and meets the orders. ``line_features`` with ``order_rollup`` gives
+the same per-order table from joined lines; the streaming job uses it, with
+the order and supplier sides prepared once (``order_side``, ``supplier_side``,
+``lines_with_sides``).
 """
 
 from __future__ import annotations
