@@ -108,3 +108,44 @@ def test_fate_counts_equal_per_line_fates(spark, odd):
     per_line = {r.reason: r.n for r in line_fates(*tables).groupBy("reason").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     assert {r.reason: r.lines for r in fate_counts(*tables).collect()} == per_line
+
+
+values = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, -0.0, 3.0, 15.0, 35.0]),
+                   st.floats(min_value=-1e6, max_value=1e6, allow_nan=False))
+
+
+def python_ratio(num, den):
+    # Spark orders NaN above every number, so a NaN divisor counts as positive.
+    positive = den is not None and (den != den or den > 0)
+    if not positive:
+        return 0.0
+    return None if num is None else num / den
+
+
+def python_bucket(v, bounds, labels):
+    if v is None or v != v:
+        return labels[-1]
+    for bound, label in zip(bounds, labels):
+        if v < bound:
+            return label
+    return labels[-1]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(values, values), min_size=1, max_size=40))
+def test_guarded_ratio_and_buckets_follow_the_rule(spark, pairs):
+    from tillage.functions import bucketize, guarded_ratio
+    from tillage.operators.housing import AGE_BOUNDS, AGE_LABELS
+
+    df = spark.createDataFrame(pairs, "n double, d double")
+    got = df.select(guarded_ratio("n", "d").alias("r"),
+                    bucketize("d", AGE_BOUNDS, AGE_LABELS).alias("b")).collect()
+    for (num, den), row in zip(pairs, got):
+        want = python_ratio(num, den)
+        if want is None or row.r is None:
+            assert row.r is None and want is None
+        elif want != want:
+            assert row.r != row.r
+        else:
+            assert row.r == want
+        assert row.b == python_bucket(den, AGE_BOUNDS, AGE_LABELS)
