@@ -28,7 +28,7 @@ def no_stop(monkeypatch, spark):
 def test_catalogue_job(spark, odd, no_stop):
     out = tempfile.mkdtemp(prefix="job-catalogue-")
     main(["clean-products", "--input", table_path(odd, "products"), "--output", out])
-    full = read_csv(spark, f"{out}/full", CLEAN_PRODUCTS)
+    full = read_csv(spark, f"{out}/full", CLEAN_PRODUCTS, multi_line=True)
     assert multiset(full) == multiset(catalogue.clean_products(spark, odd))
     summary_files = [f for f in os.listdir(f"{out}/summary") if f.endswith(".csv")]
     assert len(summary_files) == 1
@@ -41,7 +41,7 @@ def test_catalogue_job(spark, odd, no_stop):
     # A rerun replaces the output instead of adding to it.
     first = full.count()
     main(["clean-products", "--input", table_path(odd, "products"), "--output", out])
-    assert read_csv(spark, f"{out}/full", CLEAN_PRODUCTS).count() == first
+    assert read_csv(spark, f"{out}/full", CLEAN_PRODUCTS, multi_line=True).count() == first
 
 
 def test_late_order_job_from_tbl(spark, sf0001, no_stop):
@@ -116,10 +116,10 @@ def test_catalogue_job_from_csv(spark, odd, no_stop):
     raw_csv = scratch_dir(spark, "job-products-csv")
     write_csv(read_table(spark, odd, "products"), raw_csv)
     out = tempfile.mkdtemp(prefix="job-catalogue-csv-")
-    main(["clean-products", "--input", raw_csv, "--format", "csv", "--output", out])
-    full = read_csv(spark, f"{out}/full", CLEAN_PRODUCTS)
+    main(["clean-products", "--input", raw_csv, "--format", "csv", "--multi-line", "--output", out])
+    full = read_csv(spark, f"{out}/full", CLEAN_PRODUCTS, multi_line=True)
     assert multiset(full) == multiset(catalogue.clean_products(spark, odd))
-    assert read_csv(spark, raw_csv, PRODUCTS).count() == read_table(spark, odd, "products").count()
+    assert read_csv(spark, raw_csv, PRODUCTS, multi_line=True).count() == read_table(spark, odd, "products").count()
 
 
 def test_housing_feature_job_from_csv(spark, odd, no_stop):

@@ -8,8 +8,10 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tillage.operators import learning
 from tillage.operators.evaluation import auc_roc, class_metrics, confusion
 from tillage.plans import deliveries, delivery_models, housing, housing_models
+from tillage.sources import read_table
 
 
 def test_class_metrics_match_spark_evaluator(spark):
@@ -92,32 +94,33 @@ def test_late_order_models(spark, sf001):
         assert {r.o_orderkey for r in rows} == test_keys and len(rows) == len(test_keys)
         for r in rows:
             assert r.probability_0 + r.probability_1 == pytest.approx(1.0, abs=1e-9)
-            assert r.prediction == (1.0 if r.probability_1 > 0.5 else 0.0) or name == "Random Forest"
+            if r.probability_1 != r.probability_0:
+                assert r.prediction == (1.0 if r.probability_1 > r.probability_0 else 0.0)
         accuracy = sum(r.prediction == r.is_late for r in rows) / len(rows)
         m = metrics[name]
         assert m.accuracy == pytest.approx(accuracy, abs=1e-12)
         assert all(0.0 <= v <= 1.0 for v in (m.auc, m.accuracy, m.f1))
-        assert m.accuracy > baseline.accuracy - 0.05
+        assert m.accuracy > baseline.accuracy - 0.02
     conf = delivery_models.late_order_confusion(spark, sf001)
     per_model = {r.model: r.n for r in conf.groupBy("model").agg(F.sum("orders").alias("n")).collect()}
     assert per_model == {"Logistic Regression": len(test_keys), "Random Forest": len(test_keys)}
     imp = [r.importance for r in delivery_models.late_order_forest_importance(spark, sf001).collect()]
     assert len(imp) == 3 and sum(imp) == pytest.approx(1.0, abs=1e-9)
-    assert "late_ratio" not in orders.columns[1:4]
+    assert "late_ratio" not in delivery_models.ORDER_FEATURES
 
 
 def test_housing_models(spark, sf0001):
     features = housing.housing_features(spark, sf0001)
     split = housing.housing_split(spark, sf0001)
-    test = features.join(split.filter("split = 'test'"), "block_id")
-    n_test = test.count()
+    trained = features.join(split.filter("split = 'train'"), "block_id").select("faixa_valor").distinct()
+    n_known = features.join(split.filter("split = 'test'").distinct(), "block_id").join(trained, "faixa_valor").count()
     metrics = {r.model: r for r in housing_models.housing_models(spark, sf0001).collect()}
     assert set(metrics) == {"Random Forest", "GBT (One-vs-Rest)"}
     bands = {r.faixa_valor for r in features.select("faixa_valor").distinct().collect()}
     for name, fn in (("Random Forest", housing_models.housing_rf_predictions),
                      ("GBT (One-vs-Rest)", housing_models.housing_ovr_predictions)):
         rows = fn(spark, sf0001).collect()
-        assert len(rows) <= n_test and len(rows) >= n_test - 5
+        assert len(rows) == n_known
         assert {r.predicted_band for r in rows} <= bands
         m = metrics[name]
         assert m.accuracy == pytest.approx(sum(r.faixa_valor == r.predicted_band for r in rows) / len(rows))
@@ -127,7 +130,51 @@ def test_housing_models(spark, sf0001):
     assert len(imp) == 16 and sum(r.importance for r in imp) == pytest.approx(1.0, abs=1e-9)
     assert not {"median_house_value", "faixa_valor"} & {r.feature for r in imp}
     conf = housing_models.housing_confusion(spark, sf0001)
-    assert conf.groupBy("model").agg(F.sum("block_groups").alias("n")).filter("n > 0").count() == 2
+    counted = {r.model: r.n for r in conf.groupBy("model").agg(F.sum("block_groups").alias("n")).collect()}
+    assert counted == {"Random Forest": n_known, "GBT (One-vs-Rest)": n_known}
+
+
+def test_best_class_score_is_the_prediction(spark, sf0001):
+    predicted = {r.block_id: r for r in housing_models.housing_ovr_predictions(spark, sf0001).collect()}
+    scores = {}
+    for r in housing_models.housing_ovr_class_scores(spark, sf0001).collect():
+        scores.setdefault(r.block_id, {})[r.band] = r.score
+    assert set(scores) == set(predicted)
+    for block, row in predicted.items():
+        assert row.faixa_valor in scores[block]
+        assert max(scores[block], key=scores[block].get) == row.predicted_band
+
+
+def test_training_rows_do_not_depend_on_their_partitions(spark):
+    rows = spark.range(500).select((F.col("id") % 90).alias("k"), (F.col("id") * 7919 % 1000).alias("x"))
+    parts = [learning.deal(rows.repartition(n), "k").rdd.glom().collect() for n in (1, 3, 11)]
+    assert parts[0] == parts[1] == parts[2]
+    assert len(parts[0]) == learning.LEAST_PARTITIONS
+
+
+def test_models_follow_their_data(spark, sf0001, tmp_path):
+    tables = delivery_models.INPUT_TABLES
+    for name in tables:
+        read_table(spark, sf0001, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    models = (delivery_models.LOGISTIC,)
+    first = delivery_models.fitted_models(spark, str(tmp_path), models)
+    assert delivery_models.fitted_models(spark, str(tmp_path), models) == first
+    more = read_table(spark, sf0001, "order_lines").where("l_orderkey % 2 = 0")
+    more.write.mode("append").parquet(f"{tmp_path}/order_lines.parquet")
+    assert delivery_models.fitted_models(spark, str(tmp_path), models) != first
+
+
+def test_distance_quantiles_within_rank_error(spark, odd):
+    values = {}
+    for r in housing.housing_features(spark, odd).select("faixa_valor", "distancia_LA").collect():
+        values.setdefault(r.faixa_valor, []).append(r.distancia_LA)
+    rows = housing.housing_distance_quantiles(spark, odd).collect()
+    assert {r.faixa_valor for r in rows} == set(values)
+    for r in rows:
+        v = np.sort(values[r.faixa_valor])
+        for q, x in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            low, high = np.searchsorted(v, x, "left"), np.searchsorted(v, x, "right")
+            assert low < high and low - 0.01 * len(v) - 1 <= q * len(v) <= high + 0.01 * len(v) + 1
 
 
 def test_housing_model_inputs(spark, odd):

@@ -43,7 +43,7 @@ def test_csv_round_trip_keeps_every_value(spark):
     src = awkward_catalogue(spark)
     target = scratch_dir(spark, "test-csv")
     write_csv(src, target)
-    back = read_csv(spark, target, CLEAN_PRODUCTS)
+    back = read_csv(spark, target, CLEAN_PRODUCTS, multi_line=True)
     assert back.schema == CLEAN_PRODUCTS
     assert multiset(back) == multiset(src)
 

@@ -4,6 +4,7 @@ must give exactly the batch result."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -114,6 +115,11 @@ def test_snapshots_keep_the_latest_versions(spark, odd):
     got = catalogue_stream.read_summary(spark, out)
     want = catalogue.product_category_summary(spark, odd).drop("position")
     assert multiset(got) == multiset(want)
+    # A made-up snapshot whose write was never committed is not read.
+    unfinished = os.path.join(out, "snapshots", "_upto=6")
+    shutil.copytree(os.path.join(out, "snapshots", "_upto=2"), unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert multiset(catalogue_stream.read_summary(spark, out)) == multiset(want)
 
 
 def test_micro_batches_do_not_reshuffle_the_static_sides(spark, sf0001):

@@ -33,6 +33,14 @@ from tillage.streaming import catalogue as catalogue_stream
 from tillage.streaming import deliveries as delivery_stream
 
 
+#: Input formats of each job; the others read Parquet only.
+FORMATS = {
+    "clean-products": ("parquet", "csv"),
+    "late-orders": ("parquet", "csv", "tbl"),
+    "housing-features": ("parquet", "csv"),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tillage")
     p.add_argument("job", choices=["clean-products", "late-orders", "housing-features",
@@ -41,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True, help="output folder (replaced)")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "tbl"],
                    help="input format: parquet, csv (header) or tbl (pipe-delimited)")
+    p.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
     p.add_argument("--tables", help="folder of the static order tables (stream-orders)")
     p.add_argument("--checkpoint", help="stream progress folder (default under spark.checkpoint.dir)")
     p.add_argument("--continuous", action="store_true",
@@ -51,15 +60,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.format not in FORMATS.get(args.job, ("parquet",)):
+        parser.error(f"{args.job} does not read {args.format}")
     spark = SparkSession.builder.appName(f"tillage {args.job}").getOrCreate()
     available_now = not args.continuous
     if args.job == "clean-products":
-        run_catalogue_job(spark, args.input, args.output, args.format)
+        run_catalogue_job(spark, args.input, args.output, args.format, args.multi_line)
     elif args.job == "late-orders":
         run_late_order_job(spark, args.input, args.output, args.format)
     elif args.job == "housing-features":
-        run_housing_feature_job(spark, args.input, args.output, args.format)
+        run_housing_feature_job(spark, args.input, args.output, args.format, args.multi_line)
     elif args.job == "housing-models":
         run_housing_model_job(spark, args.input, args.output)
     elif args.job == "stream-products":

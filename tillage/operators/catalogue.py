@@ -51,13 +51,23 @@ def clean_catalogue(raw: DataFrame) -> DataFrame:
     })
 
 
+def _exact_mean(column: str) -> Column:
+    """Mean rounded half away from zero to 2 places, from an exact decimal sum.
+
+    A group with a value beyond 18 digits before the point, or not a number, falls back to a double sum.
+    """
+    exact = F.col(column).cast("double").try_cast("decimal(28,10)")
+    fits = F.count(exact) == F.count(column)
+    return F.when(fits, F.round(F.try_avg(exact), 2).cast("double")).otherwise(round_half_away(F.avg(column), 2))
+
+
 def category_summary(clean: DataFrame) -> DataFrame:
     """Per category (null its own group): records and rounded mean price, stock, value."""
     return clean.groupBy("Category").agg(
         F.count(F.lit(1)).alias("TotalProducts"),
-        round_half_away(F.avg("Price"), 2).alias("AvgPrice"),
-        round_half_away(F.avg("Stock"), 2).alias("AvgStock"),
-        round_half_away(F.avg("InventoryValue"), 2).alias("AvgInventoryValue"),
+        _exact_mean("Price").alias("AvgPrice"),
+        _exact_mean("Stock").alias("AvgStock"),
+        _exact_mean("InventoryValue").alias("AvgInventoryValue"),
     )
 
 
@@ -95,7 +105,7 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     """Records whose price or stock text is present but unreadable, raw texts kept."""
     price, stock = F.col("Price"), F.col("Stock")
     flagged = raw.select(
-        "ProductId", "Price", "Stock",
+        *(c for c in ("ProductId", "Price", "Stock") if c in raw.columns),
         (price.isNotNull() & lenient_double(price).isNull()).alias("bad_price"),
         (stock.isNotNull() & lenient_int(stock).isNull()).alias("bad_stock"),
     )

@@ -23,6 +23,11 @@ from pyspark.storagelevel import StorageLevel
 
 from tillage.runtime import scratch_root
 
+#: Training rows are dealt into this many partitions at least, and into more of this size.
+LEAST_PARTITIONS = 8
+PARTITION_ROWS = 100_000
+#: Memory for the histograms of the tree nodes that are split in one pass over the data.
+TREE_MEMORY_MB = 1024
 
 def category_indexer(columns: Sequence[str], suffix: str = "_index") -> StringIndexer:
     """Index categorical columns by training frequency (commonest 0, ties alphabetical).
@@ -74,6 +79,7 @@ def forest(label: str, trees: int = 20, depth: int = 10, seed: int = 42,
     return RandomForestClassifier(
         featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, seed=seed,
         subsamplingRate=subsample, featureSubsetStrategy=subset, cacheNodeIds=True,
+        maxMemoryInMB=TREE_MEMORY_MB,
     )
 
 
@@ -97,22 +103,23 @@ def one_vs_rest(base: Estimator, label: str, parallelism: int = 1,
                      parallelism=parallelism)
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """``df`` over at least ``min_partitions`` partitions (a shuffle only when it has fewer)."""
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
+def deal(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` into partitions that hold the same rows in the same order on any cluster.
+
+    Tree learners sample rows by partition and position. The number of partitions depends on the
+    number of rows alone, and each partition is sorted by all columns.
+    """
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // PARTITION_ROWS))
+    return df.repartition(partitions, key).sortWithinPartitions(key, *(c for c in df.columns if c != key))
 
 
 def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Estimator],
-                 spread_for: Sequence[str] = ()) -> dict[str, PipelineModel]:
+                 key: str) -> dict[str, PipelineModel]:
     """Fit the preparation once on ``train``, then every learner on the prepared rows.
 
-    The prepared training rows are persisted while the learners run and
-    released afterwards. Learners named in ``spread_for`` get the rows spread
-    over at least as many partitions as the cluster has cores: a small
-    training set read from one file otherwise trains each tree level in a
-    single task. The learners are independent, so they are fitted at the same
+    The rows are dealt by ``key`` (see :func:`deal`), so a fit does not depend on the number of cores.
+    Their features and label are persisted while the learners run and released afterwards.
+    The learners are independent, so they are fitted at the same
     time from driver threads; each fit is itself distributed. Tree learners
     checkpoint their intermediate data every 10 iterations to the shared
     checkpoint folder, so a lost executor costs at most those iterations.
@@ -120,28 +127,17 @@ def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Es
     scores raw rows.
     """
     scratch_root(train.sparkSession)
-    prep = preparation.fit(train)
-    prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    held = [prepared]
+    dealt = deal(train, key)
+    prep = preparation.fit(dealt)
+    columns = {c for l in learners.values() for c in (l.getFeaturesCol(), l.getLabelCol())}
+    prepared = prep.transform(dealt).select(*sorted(columns)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        inputs = {}
-        for name in learners:
-            data = prepared
-            if name in spread_for:
-                data = spread(prepared, cores)
-                if data is not prepared:
-                    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-                    held.append(data)
-            inputs[name] = data
         with ThreadPoolExecutor(max_workers=max(1, len(learners))) as pool:
-            futures = {name: pool.submit(learner.fit, inputs[name])
-                       for name, learner in learners.items()}
+            futures = {name: pool.submit(learner.fit, prepared) for name, learner in learners.items()}
             fitted = {name: future.result() for name, future in futures.items()}
         return {name: PipelineModel(stages=[*prep.stages, fitted[name]]) for name in learners}
     finally:
-        for df in held:
-            df.unpersist()
+        prepared.unpersist()
 
 
 def score(model: Transformer, df: DataFrame) -> DataFrame:

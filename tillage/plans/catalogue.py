@@ -69,19 +69,21 @@ def catalogue_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned catalogue written as CSV to a new folder and read back with its schema."""
     target = scratch_dir(spark, "catalogue-csv")
     write_csv(clean_catalogue(_raw(spark, folder)), target)
-    return read_csv(spark, target, CLEAN_PRODUCTS)
+    return read_csv(spark, target, CLEAN_PRODUCTS, multi_line=True)
 
 
 def run_catalogue_job(spark: SparkSession, input_path: str, output_path: str,
-                      input_format: str = "parquet") -> None:
+                      input_format: str = "parquet", multi_line: bool = False) -> None:
     """Clean a catalogue and write ``full/``, ``summary/`` and ``rejected/`` under ``output_path``.
 
     ``full/`` holds every cleaned record (written in parallel), ``summary/``
     one CSV file of the category summary in position order, ``rejected/`` the
-    records with unreadable price or stock. Each folder is replaced.
+    records with unreadable price or stock. Each folder is replaced. CSV input may have its columns in
+    any order, lack ``ProductId`` and hold further columns, which are kept; ``multi_line`` allows
+    line breaks in its values.
     """
     if input_format == "csv":
-        raw = read_csv(spark, input_path, PRODUCTS)
+        raw = read_csv(spark, input_path, PRODUCTS, multi_line)
     else:
         raw = spark.read.schema(PRODUCTS).parquet(input_path)
     out = output_path.rstrip("/")

@@ -9,7 +9,7 @@ tables; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -73,12 +73,15 @@ def late_order_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded, joined, usable, and orders labelled."""
     tables = order_tables(spark, folder)
     fates = fate_counts(*tables)
+    zero = F.lit(0).cast("long")
+
+    def lines(*reasons: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("reason").isin(*reasons), F.col("lines"))), zero)
+
     line_stages = fates.agg(
-        F.sum("lines").alias("lines_loaded"),
-        F.sum(F.when(F.col("reason").isin("incomplete", "kept"), F.col("lines"))
-              .otherwise(F.lit(0).cast("long"))).alias("lines_joined"),
-        F.sum(F.when(F.col("reason") == "kept", F.col("lines"))
-              .otherwise(F.lit(0).cast("long"))).alias("lines_usable"),
+        F.coalesce(F.sum("lines"), zero).alias("lines_loaded"),
+        lines("incomplete", "kept").alias("lines_joined"),
+        lines("kept").alias("lines_usable"),
     )
     stacked = stack_counts(
         line_stages,
@@ -185,13 +188,16 @@ def late_order_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_order_majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy and weighted F1 of always answering the commoner class (0 on a tie)."""
+    """Accuracy and weighted F1 of always answering the commoner class (0 on a tie).
+
+    Without labelled orders both scores are null.
+    """
     orders = labelled_orders(spark, folder)
     counts = orders.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_late") == 1).alias("n1")
     )
     n0 = F.col("n") - F.col("n1")
-    p = F.greatest(F.col("n1"), n0) / F.col("n")
+    p = F.try_divide(F.greatest(F.col("n1"), n0), F.col("n"))
     return counts.select(
         F.when(F.col("n1") > n0, 1).otherwise(0).alias("majority"),
         p.alias("accuracy"),

@@ -2,7 +2,7 @@
 
 Orders are split by a hash of their key (80/20, seed 42), so the split does
 not depend on partitioning. Both models are fitted on training orders only;
-each at most once per session and input folder, when a query first needs it.
+each at most once per session and state of the input files, when a query first needs it.
 """
 
 from __future__ import annotations
@@ -24,15 +24,18 @@ from tillage.plans.deliveries import (
     labelled_orders,
     order_tables,
 )
-from tillage.sources import flatten_probabilities, read_tbl, write_csv
+from tillage.sources import flatten_probabilities, read_csv, read_tbl, write_csv, write_predictions
 from tillage.sources.schemas import TABLES
+from tillage.sources.tables import table_state
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 LABEL = "is_late"
 
-# Per (application, folder): fitted models and their persisted test scores.
-_FITTED: dict[tuple[str, str], dict[str, dict]] = {}
+INPUT_TABLES = ("order_lines", "purchase_orders", "supplier_accounts", "customer_accounts")
+
+# Per (application, folder): state of the input files, fitted models and their persisted test scores.
+_FITTED: dict[tuple[str, str], dict] = {}
 
 
 def split_orders(orders: DataFrame):
@@ -52,7 +55,7 @@ def fit_models(train: DataFrame, only: tuple[str, ...] | None = None) -> dict[st
     """Assemble the three features and fit the learners (all, or those in ``only``) on ``train``."""
     prep = Pipeline(stages=[learning.assembler(ORDER_FEATURES)])
     chosen = {n: l for n, l in learners().items() if only is None or n in only}
-    return learning.fit_prepared(train, prep, chosen)
+    return learning.fit_prepared(train, prep, chosen, key="o_orderkey")
 
 
 _SCORE_COLUMNS = ("o_orderkey", LABEL, "rawPrediction", "probability", "prediction")
@@ -62,8 +65,12 @@ def _trained(spark: SparkSession, folder: str, names: tuple[str, ...] = (LOGISTI
     """The named models fitted on the training orders, and their scores on the test
     orders (persisted for the session). Each model is fitted at most once per
     session and folder, and only when a query needs it."""
-    state = _FITTED.setdefault((spark.sparkContext.applicationId, folder),
-                               {"models": {}, "scores": {}})
+    key, tables = (spark.sparkContext.applicationId, folder), table_state(spark, folder, INPUT_TABLES)
+    state = _FITTED.get(key)
+    if state is None or state["tables"] != tables:
+        for old in state["scores"].values() if state else ():
+            old.unpersist()
+        state = _FITTED[key] = {"tables": tables, "models": {}, "scores": {}}
     missing = tuple(n for n in names if n not in state["models"])
     if missing:
         orders = labelled_orders(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
@@ -197,9 +204,9 @@ def late_order_logistic_coefficients(spark: SparkSession, folder: str) -> DataFr
 
 
 def _read_order_tables(spark: SparkSession, folder: str, input_format: str):
-    if input_format == "tbl":
-        names = ("order_lines", "purchase_orders", "supplier_accounts", "customer_accounts")
-        return tuple(read_tbl(spark, f"{folder.rstrip('/')}/{n}.tbl", TABLES[n]) for n in names)
+    if input_format != "parquet":
+        read = {"tbl": read_tbl, "csv": read_csv}[input_format]
+        return tuple(read(spark, f"{folder.rstrip('/')}/{n}.{input_format}", TABLES[n]) for n in INPUT_TABLES)
     return order_tables(spark, folder)
 
 
@@ -235,8 +242,7 @@ def run_late_order_job(spark: SparkSession, input_folder: str, output_folder: st
         models = fit_models(train)
         scored = {name: learning.score(m, test) for name, m in models.items()}
         for name, folder in ((LOGISTIC, "lr_predictions"), (FOREST, "rf_predictions")):
-            flat = flatten_probabilities(scored[name], ["o_orderkey", LABEL, "prediction"], 2)
-            write_csv(flat, f"{out}/{folder}")
+            write_predictions(scored[name], f"{out}/{folder}", "o_orderkey", LABEL)
         write_csv(model_metrics(scored), f"{out}/metrics", single_file=True)
     finally:
         per_order.unpersist()

@@ -150,10 +150,10 @@ def housing_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_housing_feature_job(spark: SparkSession, input_path: str, output_path: str,
-                            input_format: str = "parquet") -> None:
+                            input_format: str = "parquet", multi_line: bool = False) -> None:
     """Build the feature table from raw block groups and write it as CSV, replacing ``output_path``."""
     if input_format == "csv":
-        raw = read_csv(spark, input_path, BLOCK_GROUPS)
+        raw = read_csv(spark, input_path, BLOCK_GROUPS, multi_line)
     else:
         raw = spark.read.schema(BLOCK_GROUPS).parquet(input_path)
     write_csv(build_features(raw), output_path)

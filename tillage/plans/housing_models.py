@@ -3,13 +3,14 @@
 Complete block groups are split by a hash of ``block_id`` (80/20, seed 42),
 so repeated rows of a block stay on one side. Category and band indexes are
 fitted on training rows only; both learners share that preparation. Each model
-is fitted at most once per session and input folder, when a query first
+is fitted at most once per session and state of the input files, when a query first
 needs it, then serves every query below.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -21,14 +22,17 @@ from tillage.operators.splitting import split
 from tillage.operators.summaries import class_counts, row_counts
 from tillage.plans.housing import MODEL_INPUTS, SPLIT_SEED, TRAIN_WEIGHT, complete_block_groups
 from tillage.sources import write_csv
+from tillage.sources.tables import table_state
 
 FOREST = "Random Forest"
 BOOSTED = "GBT (One-vs-Rest)"
 # Binary boosted models trained at once by one-vs-rest; each is its own distributed job.
 OVR_PARALLELISM = 6
 
-# Per (application, folder): fitted models and their persisted test predictions.
-_FITTED: dict[tuple[str, str], dict[str, dict]] = {}
+INPUT_TABLES = ("block_groups",)
+
+# Per (application, folder): state of the input files, fitted models and their persisted test predictions.
+_FITTED: dict[tuple[str, str], dict] = {}
 
 
 def split_blocks(features: DataFrame):
@@ -52,15 +56,19 @@ def fit_models(train: DataFrame, parallelism: int = OVR_PARALLELISM,
     """Fit the shared preparation and the learners (all, or those in ``only``) on ``train``."""
     prep = learning.preparation_pipeline(CATEGORICAL_FEATURES, "faixa_valor", MODEL_INPUTS)
     chosen = {n: l for n, l in learners(parallelism).items() if only is None or n in only}
-    return learning.fit_prepared(train, prep, chosen, spread_for=(FOREST,))
+    return learning.fit_prepared(train, prep, chosen, key="block_id")
 
 
 def _trained(spark: SparkSession, folder: str, names: tuple[str, ...] = (FOREST, BOOSTED)):
     """The named models fitted on the training blocks, and their decoded test
     predictions (persisted for the session). Each model is fitted at most once
-    per session and folder, and only when a query needs it."""
-    state = _FITTED.setdefault((spark.sparkContext.applicationId, folder),
-                               {"models": {}, "predictions": {}})
+    per session and state of the input files, and only when a query needs it."""
+    key, tables = (spark.sparkContext.applicationId, folder), table_state(spark, folder, INPUT_TABLES)
+    state = _FITTED.get(key)
+    if state is None or state["tables"] != tables:
+        for old in state["predictions"].values() if state else ():
+            old.unpersist()
+        state = _FITTED[key] = {"tables": tables, "models": {}, "predictions": {}}
     missing = tuple(n for n in names if n not in state["models"])
     if missing:
         features = complete_block_groups(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,6 +142,18 @@ def housing_ovr_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return preds.select("block_id", "faixa_valor", "predicted_band")
 
 
+def housing_ovr_class_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw score of every band's own boosted model for each held-out block, copies of a block once."""
+    *preparation, ensemble = fitted_models(spark, folder, (BOOSTED,))[BOOSTED].stages
+    _, test = split_blocks(complete_block_groups(spark, folder).dropDuplicates(["block_id"]))
+    rows = PipelineModel(preparation).transform(test).select("block_id", "faixa_valor", "features", F.array().alias("scores"))
+    for band, model in zip(preparation[1].labels, ensemble.models):
+        score = F.struct(F.lit(band).alias("band"), vector_to_array("rawPrediction")[1].alias("score"))
+        rows = model.transform(rows).select(
+            "block_id", "faixa_valor", "features", F.concat("scores", F.array(score)).alias("scores"))
+    return rows.select("block_id", "faixa_valor", F.inline("scores"))
+
+
 def housing_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out block groups per (model, true band, predicted band)."""
     stacked = _stack(test_predictions(spark, folder), ["faixa_valor", "predicted_band"])

@@ -24,9 +24,11 @@ def _is_local(spark: SparkSession) -> bool:
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; set up on the SparkContext too.
 
+    It is the setting's folder, or else the one given to ``setCheckpointDir``.
+
     Raises on a cluster session without ``spark.checkpoint.dir``.
     """
-    root = spark.conf.get(_CONF_KEY, None)
+    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(

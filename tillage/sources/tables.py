@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillage.sources.schemas import TABLES
 
@@ -23,6 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def table_state(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple:
+    """Digest of the names, sizes and times of change of the tables' files; it changes with the data."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(folder, n) for n in names])
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(digest)).first())
+
+
 def stream_location(folder: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter for reading table ``name`` as a file stream.
 

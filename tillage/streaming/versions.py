@@ -51,7 +51,14 @@ def _snapshot_ids(spark: SparkSession, root: str, upto: int | None) -> list[int]
     except AnalysisException:
         return []
     ids = {int(m.group(1)) for f in files if (m := _UPTO.search(f))}
-    return sorted(i for i in ids if upto is None or i < upto)
+    return sorted(i for i in ids if (upto is None or i < upto)
+                  and _finished(spark, f"{root}/snapshots/{SNAPSHOT_COLUMN}={i}"))
+
+
+def _finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of ``folder`` was committed: Spark then adds an empty marker file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def _latest(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str],
