@@ -31,7 +31,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Every text of a band's bucket is compared with this many of its best-connected texts.
 LEADERS = 8
 #: Words sketched together; a longer text is sketched alone.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 250_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

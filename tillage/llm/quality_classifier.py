@@ -26,6 +26,8 @@ TRAINING_DOCUMENTS = 8_000
 VOCABULARY = 50_000
 MIN_DOCUMENTS = 5
 KEEP_SCORE = 0.3
+#: N-grams counted in a task's memory before they are passed on.
+COUNTED_NGRAMS = 200_000
 
 _CAPITALS_TO_A = bytes(0x41 if 0x41 <= b <= 0x5A else b for b in range(256))
 _LOWER = bytes(b for b in range(256) if 0x61 <= b <= 0x7A or b >= 0x80)
@@ -131,18 +133,23 @@ def _decoded(text: str):
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class per n-gram, summed within a partition."""
+    """Documents of each class per n-gram, summed over as many texts as fit in ``COUNTED_NGRAMS``."""
     counts = (Counter(), Counter())
+
+    def flush() -> pa.RecordBatch:
+        grams = list(counts[0].keys() | counts[1].keys())
+        columns = [pa.array([_encoded(g) for g in grams], pa.string())]
+        columns += [pa.array([c[g] for g in grams], pa.int64()) for c in counts]
+        for c in counts:
+            c.clear()
+        return pa.RecordBatch.from_arrays(columns, ["gram", "negative", "positive"])
+
     for batch in batches:
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            counts[label].update(ngrams(text))
-    grams = list(counts[0].keys() | counts[1].keys())
-    for i in range(0, len(grams), 100_000):
-        part = grams[i:i + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_encoded(g) for g in part], pa.string()),
-             pa.array([counts[0][g] for g in part], pa.int64()), pa.array([counts[1][g] for g in part], pa.int64())],
-            ["gram", "negative", "positive"])
+        for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+            counts[label].update(ngrams(text.as_py()))
+            if len(counts[0]) + len(counts[1]) > COUNTED_NGRAMS:
+                yield flush()
+    yield flush()
 
 
 def _numbered(numbers: dict):
