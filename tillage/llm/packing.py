@@ -18,7 +18,7 @@ MAX_TOKENS = 2048
 BUCKETS = 8
 BATCH_TOKENS = 65_536
 #: Sequences that are numbered together; a bucket with more is dealt into several lots.
-LOT_ROWS = 50_000
+LOT_ROWS = 5_000
 
 
 def approximate_tokens(text: Column) -> Column:
