@@ -103,22 +103,24 @@ def one_vs_rest(base: Estimator, label: str, parallelism: int = 1,
                      parallelism=parallelism)
 
 
-def deal(df: DataFrame, key: str) -> DataFrame:
+def deal(df: DataFrame, key: str, least: int = LEAST_PARTITIONS) -> DataFrame:
     """``df`` dealt by ``key`` into partitions that hold the same rows in the same order on any cluster.
 
     Tree learners sample rows by partition and position. The number of partitions depends on the
     number of rows alone, and each partition is sorted by all columns.
     """
-    partitions = max(LEAST_PARTITIONS, -(-df.count() // PARTITION_ROWS))
+    partitions = max(least, -(-df.count() // PARTITION_ROWS))
     return df.repartition(partitions, key).sortWithinPartitions(key, *(c for c in df.columns if c != key))
 
 
 def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Estimator],
-                 key: str) -> dict[str, PipelineModel]:
+                 key: str, sequential: Sequence[str] = ()) -> dict[str, PipelineModel]:
     """Fit the preparation once on ``train``, then every learner on the prepared rows.
 
     The rows are dealt by ``key`` (see :func:`deal`), so a fit does not depend on the number of cores.
     Their features and label are persisted while the learners run and released afterwards.
+    Learners named in ``sequential`` run many short passes, so they get no more partitions
+    than the number of rows asks for.
     The learners are independent, so they are fitted at the same
     time from driver threads; each fit is itself distributed. Tree learners
     checkpoint their intermediate data every 10 iterations to the shared
@@ -129,15 +131,22 @@ def fit_prepared(train: DataFrame, preparation: Pipeline, learners: dict[str, Es
     scratch_root(train.sparkSession)
     dealt = deal(train, key)
     prep = preparation.fit(dealt)
-    columns = {c for l in learners.values() for c in (l.getFeaturesCol(), l.getLabelCol())}
-    prepared = prep.transform(dealt).select(*sorted(columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = sorted({c for l in learners.values() for c in (l.getFeaturesCol(), l.getLabelCol())})
+    spread = prep.transform(dealt).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [spread]
     try:
+        inputs = dict.fromkeys(learners, spread)
+        if set(sequential) & set(learners):
+            compact = prep.transform(deal(train, key, 1)).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(compact)
+            inputs |= dict.fromkeys(set(sequential) & set(learners), compact)
         with ThreadPoolExecutor(max_workers=max(1, len(learners))) as pool:
-            futures = {name: pool.submit(learner.fit, prepared) for name, learner in learners.items()}
+            futures = {name: pool.submit(learner.fit, inputs[name]) for name, learner in learners.items()}
             fitted = {name: future.result() for name, future in futures.items()}
         return {name: PipelineModel(stages=[*prep.stages, fitted[name]]) for name in learners}
     finally:
-        prepared.unpersist()
+        for df in held:
+            df.unpersist()
 
 
 def score(model: Transformer, df: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def fit_models(train: DataFrame, parallelism: int = OVR_PARALLELISM,
     """Fit the shared preparation and the learners (all, or those in ``only``) on ``train``."""
     prep = learning.preparation_pipeline(CATEGORICAL_FEATURES, "faixa_valor", MODEL_INPUTS)
     chosen = {n: l for n, l in learners(parallelism).items() if only is None or n in only}
-    return learning.fit_prepared(train, prep, chosen, key="block_id")
+    return learning.fit_prepared(train, prep, chosen, key="block_id", sequential=(BOOSTED,))
 
 
 def _trained(spark: SparkSession, folder: str, names: tuple[str, ...] = (FOREST, BOOSTED)):
