@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from tillage.llm import near_duplicates
 from tillage.llm.components import components
 from tillage.llm.near_duplicates import duplicate_groups, keep_one_of_each, signatures, similarity, weighted_shingles
 
@@ -65,6 +66,20 @@ def test_groups_equal_all_pairs(spark):
     assert duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_among_texts_that_share_a_long_passage(spark, monkeypatch):
+    """Made-up texts: all share 160 words, and only each text and its edited copy are similar enough."""
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    chance = random.Random(3)
+    word = lambda: f"w{chance.randrange(100_000)}"
+    passage = [word() for _ in range(160)]
+    rows = []
+    for n in range(60):
+        own = [word() for _ in range(45)]
+        rows += [(2 * n, " ".join(passage + own)), (2 * n + 1, " ".join(passage + own + [word()]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in duplicate_groups(docs).collect()} == {n: n - n % 2 for n, _ in rows}
+
+
 def test_registers_estimate_the_similarity():
     words = [b"%d" % i for i in range(2000)]
     a, b = words[:1200], words[300:1500] + words[:20] * 3
