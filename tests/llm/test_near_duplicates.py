@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 
-from tillage.llm import near_duplicates
 from tillage.llm.components import components
 from tillage.llm.near_duplicates import duplicate_groups, keep_one_of_each, signatures, similarity, weighted_shingles
 
@@ -66,9 +65,8 @@ def test_groups_equal_all_pairs(spark):
     assert duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_no_link_is_lost_among_texts_that_share_a_long_passage(spark, monkeypatch):
+def test_copies_are_found_among_texts_that_share_a_long_passage(spark):
     """Made-up texts: all share 160 words, and only each text and its edited copy are similar enough."""
-    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
     chance = random.Random(3)
     word = lambda: f"w{chance.randrange(100_000)}"
     passage = [word() for _ in range(160)]

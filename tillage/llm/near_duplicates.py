@@ -5,9 +5,6 @@ rate of its weight, to random registers; each register keeps the shingle that ar
 process ends once no later arrival can win. Two texts agree in a register with a probability equal to
 their probability Jaccard similarity. Bands of registers give candidate pairs, which are then
 verified exactly, and verified links are joined into groups.
-
-A large bucket is compared in two passes. The first links its texts to a few leaders, which joins most copies. The
-second takes every pair that is still in different groups, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -31,10 +28,8 @@ SIMILARITY = 0.8
 #: 32 bands of 4 registers miss a pair of similarity 0.8 with a probability below 1e-7.
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Every text of a band's bucket is first compared with this many of its best-connected texts.
+#: Every text of a band's bucket is compared with this many of its best-connected texts.
 LEADERS = 8
-#: Two texts of similarity 0.8 differ in more register marks than this with a probability below 1e-7.
-MARKS_APART = 52
 #: Words sketched together; a longer text is sketched alone.
 CHUNK_WORDS = 250_000
 
@@ -110,23 +105,6 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def register_marks(signature: np.ndarray) -> np.ndarray:
-    """Four bits of every register, sixteen registers to a 64-bit number."""
-    bits = (signature & np.uint64(15)).reshape(len(signature), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-    return np.bitwise_or.reduce(bits, axis=2).view(np.int64)
-
-
-def _marks_apart(a: Column, b: Column) -> Column:
-    """In how many registers the marks ``a`` and ``b`` differ."""
-    apart = F.lit(0)
-    for i in range(REGISTERS // 16):
-        x = a[i].bitwiseXOR(b[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        apart += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return apart
-
-
 def similarity(a: str | None, b: str | None) -> float:
     """Exact probability Jaccard similarity of two texts' weighted shingles; 0 if either has none.
 
@@ -146,17 +124,14 @@ def similarity(a: str | None, b: str | None) -> float:
     return float((xs[shared] / totals[group]).sum())
 
 
-@F.arrow_udf(T.StructType().add("digest", T.BinaryType()).add("bands", T.ArrayType(T.LongType()))
-             .add("marks", T.ArrayType(T.LongType())))
+@F.arrow_udf(T.StructType().add("digest", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
 def _sketch(texts: pa.Array) -> pa.Array:
-    digests, bands, marks, chunk, size = [], [], [], [], 0
+    digests, bands, chunk, size = [], [], [], 0
 
     def flush() -> None:
         nonlocal size
         if chunk:
-            signature = signatures(*weighted_shingles(chunk), len(chunk))
-            bands.extend(band_keys(signature))
-            marks.extend(register_marks(signature))
+            bands.extend(band_keys(signatures(*weighted_shingles(chunk), len(chunk))))
         chunk.clear()
         size = 0
 
@@ -169,8 +144,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
             flush()
     flush()
     return pa.StructArray.from_arrays(
-        [pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
-        ["digest", "bands", "marks"])
+        [pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["digest", "bands"])
 
 
 @F.arrow_udf(T.DoubleType())
@@ -178,19 +152,16 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
 
-def bucket_entries(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``size`` of the buckets that several texts (doc_id, bands) share."""
-    entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return cut(entries.join(sizes, "bucket"))
-
+def candidate_pairs(sketches: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of texts (doc_id, bands) that share a band's bucket.
 
-def leader_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of every text of a bucket with its leaders.
-
-    Leaders are the ``LEADERS`` texts that share most buckets with others. Small buckets are thus
-    covered in full, and a huge one takes a number of pairs in proportion to its size.
+    In a bucket, every text is paired with the ``LEADERS`` texts that share most buckets with others. Small
+    buckets are thus covered in full, and a huge one takes a number of pairs in proportion to its size. A link
+    between two texts of a huge bucket is missed if no leader and no smaller bucket joins them.
     """
+    entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    entries = cut(entries.join(sizes, "bucket"))
     ties = entries.groupBy("doc_id").agg(F.sum("size").alias("ties"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("ties"), "doc_id"))
     leaders = entries.join(ties, "doc_id").withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
@@ -199,24 +170,6 @@ def leader_pairs(entries: DataFrame) -> DataFrame:
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
-def parted_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` in a bucket larger than its leaders cover whose texts are in different ``groups``.
-
-    ``groups`` has node and component; a text outside it is a group of its own. Pairs whose register marks
-    (``sketches``: doc_id, marks) rule out a link are dropped inside the join.
-    """
-    large = entries.where(F.col("size") > LEADERS + 1).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    large = large.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    parted = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    texts = cut(large.join(parted.select("bucket"), "bucket", "left_semi").join(sketches.select("doc_id", "marks"), "doc_id"))
-    a, b = texts.alias("a"), texts.alias("b")
-    likely = (
-        (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-        & (F.col("a.component") != F.col("b.component")) & (_marks_apart(F.col("a.marks"), F.col("b.marks")) <= MARKS_APART)
-    )
-    return a.join(b, likely).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-
-
 def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose texts in ``docs`` are similar enough."""
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -237,15 +190,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     worded = sketches.where("digest is not null")
     firsts = cut(worded.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     distinct_texts = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = bucket_entries(distinct_texts)
-    compared = cut(leader_pairs(entries))
-    links = cut(verified_links(docs, compared))
-    groups = components(links)
-    pairs = cut(parted_pairs(entries, groups, distinct_texts).join(compared, ["a", "b"], "left_anti"))
-    further = cut(verified_links(docs, pairs))
-    if not further.isEmpty():
-        groups = components(links.unionAll(further))
-    merged = cut(firsts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+    pairs = cut(candidate_pairs(distinct_texts.select("doc_id", "bands")))
+    groups = components(verified_links(docs, pairs)).withColumnRenamed("node", "first_id")
+    merged = cut(firsts.join(groups, "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("group_id")))
     return join_small(sketches.select("doc_id", "digest"), merged, ["digest"]).select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
