@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str], rows_name: str = "rows",
-                  versions_name: str = "versions", bounded_keys: bool = False) -> DataFrame:
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row of ``df``; equal for rows that grouping by all columns would put together."""
+    # Adding 0.0 makes negative zero equal to zero, as grouping does.
+    values = [
+        (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else F.col(f.name)).alias(f.name)
+        for f in df.schema.fields
+    ]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+
+
+def repeated_keys(df: DataFrame, keys: Sequence[str], rows_name: str = "rows", versions_name: str = "versions") -> DataFrame:
     """Per key that occurs on two or more rows: how many rows, how many distinct rows.
 
-    Rows are compared on every column, nulls equal to nulls (grouping
-    semantics). By default, two decomposable aggregations: exact repeats
-    collapse map-side first, then the per-key totals combine map-side again,
-    so a hot key never lands whole in one task. With ``bounded_keys`` (no key
-    can hold more than a handful of rows), the rows are shuffled once by key
-    and both aggregations run on that partitioning without another shuffle.
+    Rows are compared on every column, nulls equal to nulls (grouping semantics). Only keys and a
+    digest of each row are shuffled. Exact repeats collapse map-side first, then the per-key
+    totals combine map-side again, so a hot key never lands whole in one task.
     """
-    if bounded_keys:
-        df = df.repartition(*keys)
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.select(*keys, row_digest(df).alias("_row")).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(*keys).agg(
         F.sum("_copies").alias(rows_name), F.count(F.lit(1)).alias(versions_name)
     )
