@@ -7,8 +7,11 @@ import random
 import numpy as np
 import pytest
 
+from tillage.llm import near_duplicates
 from tillage.llm.components import components
-from tillage.llm.near_duplicates import duplicate_groups, keep_one_of_each, signatures, similarity, weighted_shingles
+from tillage.llm.near_duplicates import (
+    duplicate_groups, highest_similarities, keep_one_of_each, signatures, similarity, weighted_shingles,
+)
 
 
 def grouped(nodes, edges):
@@ -78,6 +81,45 @@ def test_copies_are_found_among_texts_that_share_a_long_passage(spark):
     assert {r.doc_id: r.group_id for r in duplicate_groups(docs).collect()} == {n: n - n % 2 for n, _ in rows}
 
 
+def all_pairs(rows):
+    """Groups of texts without repeated shingles by plain Jaccard similarity."""
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in rows)]
+    return grouped(range(len(rows)), [(i, j) for i in range(len(rows)) for j in range(i)
+                                      if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])])
+
+
+@pytest.mark.parametrize("block_bytes", [2_000_000, 400_000])
+def test_no_link_is_lost_in_a_crowd_of_looser_copies(spark, monkeypatch, block_bytes):
+    """Made-up texts: copies of one text, each with five words replaced; few pairs are similar enough."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    chance, rows = random.Random(4), []
+    for n in range(300):
+        copy = [f"w{i}" for i in range(300)]
+        for place in chance.sample(range(300), 5):
+            copy[place] = f"x{n}x{place}"
+        rows.append(" ".join(copy))
+    want = all_pairs(rows)
+    assert len(set(want.values())) == 267
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in duplicate_groups(docs).collect()} == want
+
+
+def test_highest_similarities_are_never_too_low():
+    """Made-up texts with repeated passages, whose shingles weigh more than one."""
+    chance = random.Random(5)
+    rows = []
+    for n in range(30):
+        words = [f"w{i}" for i in range(80)]
+        start = chance.randrange(60)
+        words += words[start:start + chance.randrange(20)] * chance.randrange(4) + [f"x{n}"] * (n % 3)
+        rows.append(" ".join(words))
+    places = np.arange(len(rows))
+    highest = highest_similarities(*weighted_shingles([t.encode().split() for t in rows]), places[:10], places[10:])
+    exact = np.array([[similarity(a, b) for b in rows[10:]] for a in rows[:10]])
+    assert (highest >= exact - 1e-5).all()
+    assert np.abs(highest - exact).mean() < 0.1
+
+
 def test_registers_estimate_the_similarity():
     words = [b"%d" % i for i in range(2000)]
     a, b = words[:1200], words[300:1500] + words[:20] * 3

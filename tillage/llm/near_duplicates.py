@@ -5,6 +5,9 @@ rate of its weight, to random registers; each register keeps the shingle that ar
 process ends once no later arrival can win. Two texts agree in a register with a probability equal to
 their probability Jaccard similarity. Bands of registers give candidate pairs, which are then
 verified exactly, and verified links are joined into groups.
+
+A large bucket is compared in two passes. The first links its texts to a few leaders, which joins most copies. The
+second compares all its texts that are still in different groups, block by block, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -28,8 +31,12 @@ SIMILARITY = 0.8
 #: 32 bands of 4 registers miss a pair of similarity 0.8 with a probability below 1e-7.
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Every text of a band's bucket is compared with this many of its best-connected texts.
+#: Every text of a band's bucket is first compared with this many of its best-connected texts.
 LEADERS = 8
+#: Bytes of text in a block of a large bucket; each text counts as ``TEXT_BYTES`` more, which bounds their number.
+BLOCK_BYTES, TEXT_BYTES = 2_000_000, 2_000
+#: Numbers held at once for each side of a block comparison.
+MATRIX_CELLS = 8_000_000
 #: Words sketched together; a longer text is sketched alone.
 CHUNK_WORDS = 250_000
 
@@ -105,6 +112,37 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def highest_similarities(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, left: np.ndarray,
+                         right: np.ndarray) -> np.ndarray:
+    """Upper bounds of the similarity of every ``left`` to every ``right`` text, given by position.
+
+    With x and y the weights of the shared shingles in either text, the similarity is at most the sum of
+    max(x, y) over the weight of both texts less what they share. Without repeated shingles it is equal to that.
+    """
+    texts = int(max(left.max(), right.max())) + 1
+    totals = np.bincount(owner, weights, minlength=texts)
+    _, column, owners = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = owners[column] > 1
+    owner, weights = owner[common], weights[common]
+    _, column = np.unique(column[common], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, weights, column = owner[order], weights[order], column[order]
+    shared, in_left, in_right = (np.zeros((len(left), len(right))) for _ in range(3))
+    width = max(1, MATRIX_CELLS // texts)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        weight = np.zeros((texts, min(width, int(column[-1]) + 1 - start)), np.float32)
+        weight[owner[part], column[part] - start] = weights[part]
+        has = (weight > 0).astype(np.float32)
+        both = has[left] @ has[right].T
+        repeats = bool((weights[part] > 1).any())
+        shared += both
+        in_left += weight[left] @ has[right].T if repeats else both
+        in_right += has[left] @ weight[right].T if repeats else both
+    either = totals[left][:, None] + totals[right][None, :] - np.minimum(in_left, in_right)
+    return (in_left + in_right - shared) / np.maximum(either, 1.0)
+
+
 def similarity(a: str | None, b: str | None) -> float:
     """Exact probability Jaccard similarity of two texts' weighted shingles; 0 if either has none.
 
@@ -152,16 +190,19 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts (doc_id, bands) that share a band's bucket.
-
-    In a bucket, every text is paired with the ``LEADERS`` texts that share most buckets with others. Small
-    buckets are thus covered in full, and a huge one takes a number of pairs in proportion to its size. A link
-    between two texts of a huge bucket is missed if no leader and no smaller bucket joins them.
-    """
+def bucket_entries(sketches: DataFrame) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``size`` of the buckets that several texts (doc_id, bands) share."""
     entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    entries = cut(entries.join(sizes, "bucket"))
+    return cut(entries.join(sizes, "bucket"))
+
+
+def leader_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of every text of a bucket with its leaders.
+
+    Leaders are the ``LEADERS`` texts that share most buckets with others. Small buckets are thus
+    covered in full, and a huge one takes a number of pairs in proportion to its size.
+    """
     ties = entries.groupBy("doc_id").agg(F.sum("size").alias("ties"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("ties"), "doc_id"))
     leaders = entries.join(ties, "doc_id").withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
@@ -170,6 +211,50 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def _joining_links(key: tuple, block: pa.Table) -> pa.Table:
+    """Links between the two parts of a block that join all groups with similar texts in both."""
+    part, texts = block["part"].to_numpy(), block["text"].to_pylist()
+    left, right = (np.flatnonzero(part == k.as_py()) for k in key[1:])
+    ids, found = block["doc_id"], []
+    _, group = np.unique(block["component"].to_numpy(), return_inverse=True)
+    if len(left) and len(right) and group.min() < group.max():
+        highest = highest_similarities(*weighted_shingles([_normalised(t) for t in texts]), left, right)
+        highest[group[left][:, None] == group[right][None, :]] = 0.0
+        # The bound is a sum of rounded numbers.
+        rows, columns = np.nonzero(highest >= SIMILARITY - 1e-4)
+        for i in np.argsort(-highest[rows, columns], kind="stable"):
+            a, b = left[rows[i]], right[columns[i]]
+            if group[a] != group[b] and similarity(texts[a], texts[b]) >= SIMILARITY:
+                group[group == group[b]] = group[a]
+                found.append((a, b))
+    return pa.table({c: ids.take(pa.array([f[i] for f in found], pa.int64())) for i, c in enumerate("ab")})
+
+
+def parted_links(docs: DataFrame, entries: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links (a, b) that join the ``groups`` (node, component) whose texts are similar and share a large bucket.
+
+    Large is a bucket with more texts than its leaders cover; a text outside ``groups`` is a group of its own. All
+    texts of such a bucket are compared, unless they are one group already. The bucket is dealt into parts
+    of bounded size (``sizes``: doc_id, bytes), and every two parts meet in a block of their own. A block
+    returns fewer links than it has groups, but the comparisons grow with the square of the bucket.
+    """
+    large = entries.where(F.col("size") > LEADERS + 1).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = cut(large.join(sizes, "doc_id").select("bucket", "doc_id", "bytes", F.coalesce("component", "doc_id").alias("component")))
+    parted = large.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.sum(F.col("bytes") + TEXT_BYTES) / BLOCK_BYTES).cast("int").alias("parts"),
+    ).where("low < high").select("bucket", "parts")
+    placed = cut(large.join(parted, "bucket").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)")))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
+        placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    blocks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(texts, "doc_id").select(
+        "bucket", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
+        "part", "doc_id", "component", "text")
+    id_type = entries.schema["doc_id"].dataType
+    return blocks.groupBy("bucket", "left", "right").applyInArrow(
+        _joining_links, T.StructType().add("a", id_type).add("b", id_type))
+
+
 def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose texts in ``docs`` are similar enough."""
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -186,13 +271,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts are groups of their own. ``doc_id`` must be unique and not null;
     exactly repeated rows share their group. Further columns are ignored.
     """
-    sketches = cut(docs.select("doc_id", _sketch(F.col("text").cast("string")).alias("sketch")).select("doc_id", "sketch.*"))
+    text = F.col("text").cast("string")
+    sketches = cut(docs.select("doc_id", F.octet_length(text).cast("long").alias("bytes"), _sketch(text).alias("sketch")).select(
+        "doc_id", "bytes", "sketch.*"))
     worded = sketches.where("digest is not null")
     firsts = cut(worded.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     distinct_texts = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = cut(candidate_pairs(distinct_texts.select("doc_id", "bands")))
-    groups = components(verified_links(docs, pairs)).withColumnRenamed("node", "first_id")
-    merged = cut(firsts.join(groups, "first_id", "left").select(
+    entries = bucket_entries(distinct_texts)
+    links = cut(verified_links(docs, cut(leader_pairs(entries))))
+    groups = components(links)
+    further = cut(parted_links(docs, entries, groups, distinct_texts.select("doc_id", "bytes")))
+    if not further.isEmpty():
+        groups = components(links.unionAll(further))
+    merged = cut(firsts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("group_id")))
     return join_small(sketches.select("doc_id", "digest"), merged, ["digest"]).select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
