@@ -4,7 +4,6 @@ must give exactly the batch result."""
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -104,22 +103,16 @@ def test_empty_source_gives_empty_results(spark):
     assert delivery_stream.read_order_features(spark, os.path.join(run, "none")).count() == 0
 
 
-def test_snapshots_keep_the_latest_versions(spark, odd):
-    run = tempfile.mkdtemp(prefix="stream-snapshots-")
+def test_many_batches_keep_the_latest_versions(spark, odd):
+    run = tempfile.mkdtemp(prefix="stream-batches-")
     landing, out, ckpt = (os.path.join(run, x) for x in ("in", "out", "ckpt"))
     os.makedirs(landing)
-    land(table_path(odd, "products"), landing, 0, 7, 7)
-    catalogue_stream.start_summary_stream(spark, landing, out, ckpt, max_files_per_trigger=1,
-                                          snapshot_every=3).awaitTermination()
-    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["_upto=2", "_upto=5"]
+    land(table_path(odd, "products"), landing, 0, 11, 11)
+    catalogue_stream.start_summary_stream(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert os.listdir(out) == ["batches"]
     got = catalogue_stream.read_summary(spark, out)
     want = catalogue.product_category_summary(spark, odd).drop("position")
     assert multiset(got) == multiset(want)
-    # A made-up snapshot whose write was never committed is not read.
-    unfinished = os.path.join(out, "snapshots", "_upto=6")
-    shutil.copytree(os.path.join(out, "snapshots", "_upto=2"), unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-    assert multiset(catalogue_stream.read_summary(spark, out)) == multiset(want)
 
 
 def test_micro_batches_do_not_reshuffle_the_static_sides(spark, sf0001):

@@ -5,17 +5,10 @@ values of the keys that batch touched. Each batch is written to its own
 folder ``batches/_batch=<id>``, replacing that folder if the batch is
 replayed after a failure, so a batch is never counted twice. Reading takes,
 per key, the row of the highest batch: the latest complete result.
-
-So that reads do not grow with the age of the stream, every
-``snapshot_every`` batches the writer also stores the latest version of every
-key as of that batch in ``snapshots/_upto=<id>``. A reader then combines the
-newest snapshot with only the batches after it. Nothing is deleted; old
-batch folders are simply no longer read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -23,66 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
-SNAPSHOT_COLUMN = "_upto"
-_UPTO = re.compile(r"/snapshots/_upto=(\d+)/")
-
 
-def batch_writer(folder: str, keys: Sequence[str] | None = None, snapshot_every: int = 0):
-    """A ``foreachBatch`` function writing each batch to ``folder/batches/_batch=<id>``.
 
-    With ``keys`` and ``snapshot_every > 0``, every ``snapshot_every``-th batch
-    also writes a snapshot of the latest version of every key.
-    """
+def batch_writer(folder: str):
+    """A ``foreachBatch`` function writing each batch to ``folder/batches/_batch=<id>``."""
     root = folder.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batches/{BATCH_COLUMN}={batch_id}")
-        if keys and snapshot_every > 0 and (batch_id + 1) % snapshot_every == 0:
-            spark = batch.sparkSession
-            latest = _latest(spark, root, keys, batch.columns, upto=batch_id)
-            latest.write.mode("overwrite").parquet(f"{root}/snapshots/{SNAPSHOT_COLUMN}={batch_id}")
 
     return write
 
 
-def _snapshot_ids(spark: SparkSession, root: str, upto: int | None) -> list[int]:
-    try:
-        files = spark.read.parquet(f"{root}/snapshots").inputFiles()
-    except AnalysisException:
-        return []
-    ids = {int(m.group(1)) for f in files if (m := _UPTO.search(f))}
-    return sorted(i for i in ids if (upto is None or i < upto)
-                  and _finished(spark, f"{root}/snapshots/{SNAPSHOT_COLUMN}={i}"))
-
-
-def _finished(spark: SparkSession, folder: str) -> bool:
-    """Whether the write of ``folder`` was committed: Spark then adds an empty marker file."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
-def _latest(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str],
-            upto: int | None = None) -> DataFrame:
-    """Latest version per key from the newest snapshot before ``upto`` plus later batches."""
-    batches = spark.read.parquet(f"{root}/batches")
-    snapshots = _snapshot_ids(spark, root, upto)
-    if snapshots:
-        last = snapshots[-1]
-        base = spark.read.parquet(f"{root}/snapshots/{SNAPSHOT_COLUMN}={last}")
-        later = batches.filter(F.col(BATCH_COLUMN) > last).select(*base.columns, BATCH_COLUMN)
-        batches = base.withColumn(BATCH_COLUMN, F.lit(last)).unionByName(later)
-    if upto is not None:
-        batches = batches.filter(F.col(BATCH_COLUMN) <= upto)
-    values = [c for c in columns if c not in keys]
-    # One aggregation: max_by keeps one candidate per key and task before the
-    # shuffle, so a frequently updated key stays cheap.
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
-    )
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c)
-                           for c in columns])
-
-
 def latest_versions(spark: SparkSession, folder: str, keys: Sequence[str],
                     columns: Sequence[str], empty: DataFrame | None = None) -> DataFrame:
     """Per key, the values written by the latest batch; ``columns`` gives the output order.
@@ -93,7 +38,14 @@ def latest_versions(spark: SparkSession, folder: str, keys: Sequence[str],
     root = folder.rstrip("/")
     if empty is not None and not written_any(spark, root):
         return empty.select(*columns)
-    return _latest(spark, root, keys, columns)
+    values = [c for c in columns if c not in keys]
+    # One aggregation: max_by keeps one candidate per key and task before the
+    # shuffle, so a frequently updated key stays cheap.
+    latest = spark.read.parquet(f"{root}/batches").groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
+    )
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c)
+                           for c in columns])
 
 
 def written_any(spark: SparkSession, folder: str) -> bool:
