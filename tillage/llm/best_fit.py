@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,9 @@ LOT_PIECES = 25_000
 #: Words whose tokens a worker remembers.
 KNOWN_WORDS = 1_000_000
 
+#: A full stop or the like after an ASCII letter or digit, and before white space, is always a token of its own.
+_TAIL = r"([0-9A-Za-z])([.,;:!?])([ \t-\r]|$)"
+
 _loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
@@ -46,7 +50,7 @@ def _tokenizer(vocabulary: str) -> tuple[Tokenizer, dict[str, bytes]]:
 def token_ids(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all ``texts``, each text with its end token, and where each text begins and the last one ends."""
     tokenizer, known = _tokenizer(vocabulary)
-    lists = split_words(texts)
+    lists = split_words(pc.replace_substring_regex(texts, _TAIL, r"\1 \2\3"))
     words = lists.flatten().dictionary_encode()
     distinct = words.dictionary.to_pylist()
     if len(known) > KNOWN_WORDS:
