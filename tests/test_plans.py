@@ -50,14 +50,15 @@ def test_lines_are_combined_per_order_before_the_order_join(spark, sf0001):
         else:
             spark.conf.set(key, before)
     tree = [line.strip("+-: ").split(" (")[0] for line in text.split("\n\n")[0].splitlines()]
-    # Lines shuffle by supplier for the supplier join, then as partially combined
-    # per-order rows by order key; orders join customers (two exchanges) and then
-    # move by order key. The order join reuses the per-order partitioning: six
-    # exchanges in all, none between the final aggregation and the order join.
-    assert tree.count("Exchange") == 6
-    # Partial aggregation of the lines sits below the exchange, the final step above it.
-    first = tree.index("ObjectHashAggregate")
-    assert tree[first + 1] == "Exchange" and tree[first + 2] == "ObjectHashAggregate"
+    # Lines shuffle by supplier for the supplier join, then as partially combined rows
+    # by order and supplier nation, and once more by order key for the order join; orders
+    # join customers (two exchanges) and then move by order key. The final aggregation
+    # reuses the partitioning of the order join: seven exchanges in all.
+    assert tree.count("Exchange") == 7
+    # Lines meet their order only after they are combined, and nothing gathers a list per order.
+    combined = tree.index("HashAggregate", tree.index("SortMergeJoin Inner"))
+    assert tree[combined + 1:combined + 3] == ["Exchange", "HashAggregate"]
+    assert "collect_list" not in text
 
 
 def test_number_rows_matches_sorting(spark):

@@ -46,12 +46,14 @@ EXACT = [
     (deliveries, "late_order_split_counts"),
     (deliveries, "order_line_date_quality"),
     (deliveries, "repeated_order_lines"),
+    (deliveries, "current_order_lines"),
 ]
 
 # Doubles from trigonometry or long floating sums: equal to about 1e-12.
 CLOSE = [
     (housing, "housing_features"),
     (housing, "housing_development_summary"),
+    (housing, "housing_neighbour_values"),
     (deliveries, "late_order_feature_profile"),
     (deliveries, "late_order_feature_auc"),
 ]

@@ -5,7 +5,9 @@
 
 Jobs:
   clean-products   catalogue file(s) -> OUT/full, OUT/summary, OUT/rejected
+  merge-lines      folder with order_lines -> OUT/order_lines.parquet, OUT/quarantine
   late-orders      folder of order tables -> OUT/agg_df, predictions, metrics, counts
+  late-risk        folder of order tables -> OUT/model, OUT/open_orders
   housing-features block-group file(s) -> OUT (CSV feature table)
   housing-models   folder with block_groups -> OUT/metrics, predictions, counts
   stream-products  watch a folder of catalogue files -> OUT/clean (append) and
@@ -25,6 +27,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tillage.plans.catalogue import run_catalogue_job
+from tillage.plans.deliveries import run_merge_lines_job
+from tillage.plans.delivery_forecasts import run_late_risk_job
 from tillage.plans.delivery_models import run_late_order_job
 from tillage.plans.housing import run_housing_feature_job
 from tillage.plans.housing_models import run_housing_model_job
@@ -36,14 +40,16 @@ from tillage.streaming import deliveries as delivery_stream
 #: Input formats of each job; the others read Parquet only.
 FORMATS = {
     "clean-products": ("parquet", "csv"),
+    "merge-lines": ("parquet", "csv", "tbl"),
     "late-orders": ("parquet", "csv", "tbl"),
+    "late-risk": ("parquet", "csv", "tbl"),
     "housing-features": ("parquet", "csv"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tillage")
-    p.add_argument("job", choices=["clean-products", "late-orders", "housing-features",
+    p.add_argument("job", choices=["clean-products", "merge-lines", "late-orders", "late-risk", "housing-features",
                                    "housing-models", "stream-products", "stream-orders"])
     p.add_argument("--input", required=True, help="input file or folder")
     p.add_argument("--output", required=True, help="output folder (replaced)")
@@ -68,6 +74,10 @@ def main(argv=None) -> None:
     available_now = not args.continuous
     if args.job == "clean-products":
         run_catalogue_job(spark, args.input, args.output, args.format, args.multi_line)
+    elif args.job == "merge-lines":
+        run_merge_lines_job(spark, args.input, args.output, args.format)
+    elif args.job == "late-risk":
+        run_late_risk_job(spark, args.input, args.output, args.format)
     elif args.job == "late-orders":
         run_late_order_job(spark, args.input, args.output, args.format)
     elif args.job == "housing-features":

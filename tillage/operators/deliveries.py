@@ -15,9 +15,9 @@ so filtering the inputs is the same as filtering the joined rows, and the
 joins get smaller inputs.
 
 The per-order table (``order_features``) and the join-loss counts
-(``fate_counts``) go one step further. Lines are combined per order map-side
-right after the supplier join, so one row per order, not one per line, is
-shuffled and meets the orders. ``line_features`` with ``order_rollup`` gives
+(``fate_counts``) go one step further. Lines are combined map-side right after
+the supplier join, per order and supplier nation or per order, so a few rows per
+order, however many lines it has, are shuffled and meet the orders. ``line_features`` with ``order_rollup`` gives
 the same per-order table from joined lines; the streaming job uses it, with
 the order and supplier sides prepared once (``order_side``, ``supplier_side``,
 ``lines_with_sides``).
@@ -141,6 +141,37 @@ def order_rollup(line_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return labelled.select("o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late", *carry)
 
 
+def _combined_orders(lines: DataFrame, orders: DataFrame, suppliers: DataFrame, customers: DataFrame,
+                     carry: Sequence[str]) -> DataFrame:
+    """Per order, its model features and the counts ``_lines``, ``_late`` and ``_received`` of ``lines``.
+
+    ``lines`` have their dates read and their gaps filtered out. They are combined per order and supplier
+    nation before they meet the orders (see ``order_features``).
+    """
+    s = supplier_side(suppliers)
+    with_supplier = lines.join(s, lines["l_suppkey"] == s["s_suppkey"], "inner")
+    per_nation = with_supplier.groupBy("l_orderkey", "s_nationkey").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("l_quantity").alias("_volume"),
+        F.sum(F.unix_date("l_commitdate").cast("long")).alias("_commit_days"),
+        F.sum(after_flag("l_receiptdate", "l_commitdate").cast("long")).alias("_n_late"),
+        F.count("l_receiptdate").alias("_n_received"),
+    )
+    oc = order_side(orders, customers, [c for c in carry if c not in ("o_custkey", "o_orderdate")])
+    joined = per_nation.join(oc, per_nation["l_orderkey"] == oc["o_orderkey"], "inner")
+    foreign = F.when(F.col("s_nationkey") != F.col("c_nationkey"), F.col("_n")).otherwise(F.lit(0).cast("long"))
+    lead_days = F.col("_commit_days") - F.col("_n") * F.unix_date("o_orderdate").cast("long")
+    return joined.groupBy("o_orderkey").agg(
+        F.sum("_n").alias("_lines"),
+        F.sum("_volume").alias("total_volume"),
+        (F.sum(lead_days) / F.sum("_n")).alias("avg_expected_lead_time"),
+        (F.sum(foreign) / F.sum("_n")).alias("avg_logistic_distance"),
+        F.sum("_n_late").alias("_late"),
+        F.sum("_n_received").alias("_received"),
+        *(F.max(c).alias(c) for c in carry),
+    )
+
+
 def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
                    customers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The labelled per-order table, with the lines aggregated before the order join.
@@ -149,43 +180,35 @@ def order_features(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
     cheaper plan for large inputs. Every per-order measure but one needs only
     line columns: quantity, lateness, and the commit date, since the mean lead
     time is ``(sum of commit days - n * order day) / n``. The cross-border share
-    needs the customer's nation, so each order carries the list of its lines'
-    supplier nations (as long as its line count). Lines are therefore combined
-    per order map-side, where the lines of an order sit together in the
-    input. Only one row per order is then shuffled and joined to orders and
-    customers, instead of one row per line. The join and the final step stay
+    needs the customer's nation, so lines are counted per order and supplier
+    nation. That happens map-side, where the lines of an order sit together in the
+    input, and an order of any size leaves at most one row per nation. Only these rows
+    are shuffled and joined to orders and customers. The join and the final step stay
     on the order key. All sums are of integers, so the results are exact.
     ``carry`` names order columns to keep (such as ``o_custkey`` or ``o_orderdate``).
     """
-    l = _dated_lines(lines, ()).filter(
+    usable = _dated_lines(lines, ()).filter(
         F.col("l_quantity").isNotNull()
         & F.col("l_commitdate").isNotNull()
         & F.col("l_receiptdate").isNotNull()
     )
-    s = supplier_side(suppliers)
-    with_supplier = l.join(s, l["l_suppkey"] == s["s_suppkey"], "inner")
-    per_order = with_supplier.groupBy("l_orderkey").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("l_quantity").alias("total_volume"),
-        F.sum(F.unix_date("l_commitdate").cast("long")).alias("_commit_days"),
-        F.sum(after_flag("l_receiptdate", "l_commitdate")).cast("long").alias("_late"),
-        F.collect_list("s_nationkey").alias("_supplier_nations"),
-    )
-    oc = order_side(orders, customers, [c for c in carry if c not in ("o_custkey", "o_orderdate")])
-    joined = per_order.join(oc, per_order["l_orderkey"] == oc["o_orderkey"], "inner")
-    n = F.col("_n")
-    cross_border = F.size(F.filter("_supplier_nations", lambda k: k != F.col("c_nationkey")))
-    lead_days = F.col("_commit_days") - n * F.unix_date("o_orderdate").cast("long")
-    labelled = joined.select(
-        "o_orderkey", "total_volume",
-        (lead_days / n).alias("avg_expected_lead_time"),
-        (cross_border / n).alias("avg_logistic_distance"),
-        (F.col("_late") / n).alias("late_ratio"),
-        *carry,
-    ).withColumn("is_late", threshold_label("late_ratio", 0.5))
+    combined = _combined_orders(usable, orders, suppliers, customers, carry)
+    labelled = combined.withColumn("late_ratio", F.col("_late") / F.col("_lines")).withColumn(
+        "is_late", threshold_label("late_ratio", 0.5))
     return labelled.select("o_orderkey", *ORDER_FEATURES, "late_ratio", "is_late", *carry)
 
 
+def open_orders(lines: DataFrame, orders: DataFrame, suppliers: DataFrame, customers: DataFrame) -> DataFrame:
+    """The model features of orders of which nothing has been received yet.
+
+    Their lines are usable but for the receipt date, and no line has a readable one. So no order is both
+    here and in ``order_features``.
+    """
+    promised = _dated_lines(lines, ()).filter(F.col("l_quantity").isNotNull() & F.col("l_commitdate").isNotNull())
+    combined = _combined_orders(promised, orders, suppliers, customers, ())
+    return combined.filter(F.col("_received") == 0).select("o_orderkey", *ORDER_FEATURES)
+
+
 def line_fates(lines: DataFrame, orders: DataFrame, suppliers: DataFrame,
                customers: DataFrame) -> DataFrame:
     """Every line with the first reason it is lost, or ``kept``.

@@ -22,7 +22,9 @@ def _hex_bound(weight: float) -> str:
 def split_side(key: Column | str, train_weight: float = 0.8, seed: int = 42,
                train: str = "train", test: str = "test") -> Column:
     """``train`` when the first 8 hex digits of ``md5('<seed>:<key>')`` lie below
-    ``train_weight`` of the 32-bit range, else ``test``."""
+    ``train_weight`` of the 32-bit range, else ``test``. A weight of 1 leaves nothing to test."""
+    if train_weight >= 1:
+        return F.lit(train)
     k = F.col(key) if isinstance(key, str) else key
     digest = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string"))), 1, 8)
     return F.when(digest < F.lit(_hex_bound(train_weight)), F.lit(train)).otherwise(F.lit(test))

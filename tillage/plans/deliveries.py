@@ -26,8 +26,9 @@ from tillage.operators.profiling import date_text_quality
 from tillage.operators.quantiles import grouped_quantiles
 from tillage.operators.splitting import keyed_split
 from tillage.operators.summaries import class_counts, rate_by, stack_counts
+from tillage.operators.versions import merge_versions
 from tillage.runtime import scratch_dir
-from tillage.sources import read_table, read_tbl, write_tbl
+from tillage.sources import read_csv, read_table, read_tbl, write_csv, write_tbl
 from tillage.sources.schemas import ORDER_LINES
 
 SPLIT_SEED = 42
@@ -149,6 +150,30 @@ def late_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return grouped_quantiles(usable_lines(spark, folder), ["is_late"], "expected_lead_time")
 
 
+def merged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current, undecided) order lines: of re-sent versions, the one with the latest readable receipt date counts."""
+    return merge_versions(lines, ("l_orderkey", "l_linenumber"), iso_date("l_receiptdate"))
+
+
+def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One current version per (order, line number), without the lines whose version can't be decided."""
+    return merged_lines(read_table(spark, folder, "order_lines"))[0]
+
+
+def run_merge_lines_job(spark: SparkSession, input_folder: str, output_folder: str, input_format: str = "parquet") -> None:
+    """Write the merged ``order_lines`` under ``output_folder``, ready to be read as such a table.
+
+    ``order_lines.parquet/`` gets the current lines and ``quarantine/`` every version of the undecided ones, as
+    comma-separated text. Each folder is replaced.
+    """
+    out, path = output_folder.rstrip("/"), f"{input_folder.rstrip('/')}/order_lines.{input_format}"
+    read = {"tbl": read_tbl, "csv": read_csv}.get(input_format)
+    lines = read(spark, path, ORDER_LINES) if read else read_table(spark, input_folder, "order_lines")
+    current, undecided = merged_lines(lines)
+    current.write.mode("overwrite").parquet(f"{out}/order_lines.parquet")
+    write_csv(undecided, f"{out}/quarantine")
+
+
 # --------------------------------------------------------------- order level
 
 def late_order_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -508,3 +533,16 @@ FROM (SELECT l_orderkey, l_linenumber, count(*) AS copies
 GROUP BY l_orderkey, l_linenumber
 HAVING sum(copies) >= 2
 """
+
+CURRENT_ORDER_LINES_SQL = """
+WITH versions AS (
+  SELECT *, CASE WHEN regexp_full_match(l_receiptdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN try_cast(l_receiptdate AS DATE) END AS receipt_d
+  FROM (SELECT DISTINCT * FROM order_lines)),
+ranked AS (
+  SELECT *, count(*) OVER pair AS versions, max(receipt_d) OVER pair AS last_d,
+         count(*) OVER (PARTITION BY l_orderkey, l_linenumber, receipt_d) AS sharing
+  FROM versions WINDOW pair AS (PARTITION BY l_orderkey, l_linenumber))
+SELECT * EXCLUDE (receipt_d, last_d, sharing)
+FROM ranked WHERE versions = 1 OR (receipt_d = last_d AND sharing = 1)
+"""

@@ -203,7 +203,8 @@ def late_order_logistic_coefficients(spark: SparkSession, folder: str) -> DataFr
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def _read_order_tables(spark: SparkSession, folder: str, input_format: str):
+def read_order_tables(spark: SparkSession, folder: str, input_format: str):
+    """The four order-book tables, from Parquet or from delimited text."""
     if input_format != "parquet":
         read = {"tbl": read_tbl, "csv": read_csv}[input_format]
         return tuple(read(spark, f"{folder.rstrip('/')}/{n}.{input_format}", TABLES[n]) for n in INPUT_TABLES)
@@ -221,7 +222,7 @@ def run_late_order_job(spark: SparkSession, input_folder: str, output_folder: st
     ``metrics/``.
     """
     out = output_folder.rstrip("/")
-    lines, orders, suppliers, customers = _read_order_tables(spark, input_folder, input_format)
+    lines, orders, suppliers, customers = read_order_tables(spark, input_folder, input_format)
     fates = {r.reason: r.lines for r in fate_counts(lines, orders, suppliers, customers).collect()}
     per_order = order_features(lines, orders, suppliers, customers).persist(
         StorageLevel.MEMORY_AND_DISK)

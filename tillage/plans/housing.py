@@ -19,6 +19,7 @@ from tillage.operators.housing import (
     guarded_rows,
     housing_features as build_features,
 )
+from tillage.operators.neighbours import neighbour_means
 from tillage.operators.positions import number_rows
 from tillage.operators.profiling import missing_nan_zero
 from tillage.operators.quantiles import grouped_quantiles
@@ -30,6 +31,7 @@ from tillage.sources.schemas import BLOCK_GROUPS, HOUSING_FEATURES
 
 SPLIT_SEED = 42
 TRAIN_WEIGHT = 0.8
+NEIGHBOUR_KM = 10.0
 MODEL_INPUTS = (*NUMERIC_FEATURES, *[f"{c}_index" for c in CATEGORICAL_FEATURES])
 
 
@@ -47,6 +49,18 @@ def housing_features(spark: SparkSession, folder: str) -> DataFrame:
     return complete_block_groups(spark, folder)
 
 
+def located_blocks(raw: DataFrame) -> DataFrame:
+    """Each block group once, if its coordinates and its house value are known."""
+    columns = ("latitude", "longitude", "median_house_value")
+    return raw.select("block_id", *columns).dropna(subset=list(columns)).dropDuplicates(["block_id"])
+
+
+def housing_neighbour_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each located block group's value next to the mean value of all others within 10 km."""
+    means = neighbour_means(located_blocks(_raw(spark, folder)), "median_house_value", NEIGHBOUR_KM)
+    return means.select("block_id", "median_house_value", "neighbours", "neighbour_value")
+
+
 def housing_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Complete block groups per value band, numbered in band order."""
     counts = class_counts(complete_block_groups(spark, folder), "faixa_valor", "block_groups")
@@ -302,3 +316,17 @@ SELECT faixa_valor, rows,
        CAST(row_number() OVER (ORDER BY rows DESC, faixa_valor) - 1 AS DOUBLE) AS label
 FROM (SELECT faixa_valor, count(*) AS rows FROM ({HOUSING_FEATURES_SQL}) GROUP BY ALL)
 """
+
+# All pairs are compared here, which only a small table allows.
+HOUSING_NEIGHBOUR_VALUES_SQL = """
+WITH located AS (
+  SELECT DISTINCT block_id, radians(latitude) AS phi, radians(longitude) AS lmb, median_house_value
+  FROM block_groups
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND median_house_value IS NOT NULL AND NOT isnan(median_house_value))
+SELECT a.block_id, a.median_house_value, count(b.block_id) AS neighbours, avg(b.median_house_value) AS neighbour_value
+FROM located a LEFT JOIN located b ON a.block_id <> b.block_id
+  AND 2 * 6371 * asin(sqrt(least(1, pow(sin((b.phi - a.phi) / 2), 2)
+      + cos(a.phi) * cos(b.phi) * pow(sin((b.lmb - a.lmb) / 2), 2)))) <= 10
+GROUP BY a.block_id, a.median_house_value
+"""

@@ -17,11 +17,11 @@ from pyspark.storagelevel import StorageLevel
 
 from tillage.operators import learning
 from tillage.operators.evaluation import class_metrics, confusion
-from tillage.operators.housing import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tillage.operators.housing import CATEGORICAL_FEATURES, NUMERIC_FEATURES, derive_features
 from tillage.operators.splitting import split
 from tillage.operators.summaries import class_counts, row_counts
 from tillage.plans.housing import MODEL_INPUTS, SPLIT_SEED, TRAIN_WEIGHT, complete_block_groups
-from tillage.sources import write_csv
+from tillage.sources import read_table, write_csv
 from tillage.sources.tables import table_state
 
 FOREST = "Random Forest"
@@ -154,6 +154,28 @@ def housing_ovr_class_scores(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("block_id", "faixa_valor", F.inline("scores"))
 
 
+def blocks_without_value(raw: DataFrame) -> DataFrame:
+    """Each block group without a house value, once, with the features of the models; none of those is missing."""
+    inputs = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    missing = F.col("median_house_value").isNull() | F.isnan("median_house_value")
+    return derive_features(raw.where(missing)).select("block_id", *inputs).dropna().dropDuplicates(["block_id"])
+
+
+def predicted_bands(model: PipelineModel, blocks: DataFrame) -> DataFrame:
+    """The band that ``model`` gives each of ``blocks``, which need no band of their own, and its probability."""
+    categories, _, inputs, learner = model.stages
+    scored = PipelineModel([categories, inputs, learner]).transform(blocks)
+    chosen = F.get(vector_to_array("probability"), F.col("prediction").cast("int"))
+    return learning.decode(band_names(model), "prediction", "predicted_band").transform(scored).select(
+        "block_id", "predicted_band", chosen.alias("probability"))
+
+
+def housing_missing_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's band for every block group whose house value is missing."""
+    forest = fitted_models(spark, folder, (FOREST,))[FOREST]
+    return predicted_bands(forest, blocks_without_value(read_table(spark, folder, "block_groups")))
+
+
 def housing_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out block groups per (model, true band, predicted band)."""
     stacked = _stack(test_predictions(spark, folder), ["faixa_valor", "predicted_band"])
@@ -172,7 +194,8 @@ def housing_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
 def run_housing_model_job(spark: SparkSession, input_folder: str, output_folder: str,
                           parallelism: int = OVR_PARALLELISM) -> None:
     """Fit both models and write ``metrics/``, ``stage_counts/``, ``train_band_counts/``,
-    ``rf_predictions/`` and ``ovr_predictions/`` under ``output_folder`` (each replaced)."""
+    ``rf_predictions/``, ``ovr_predictions/`` and ``missing_value_bands/`` (the forest's bands for
+    blocks without a value) under ``output_folder`` (each replaced)."""
     out = output_folder.rstrip("/")
     features = complete_block_groups(spark, input_folder)
     train, test = split_blocks(features)
@@ -189,6 +212,8 @@ def run_housing_model_job(spark: SparkSession, input_folder: str, output_folder:
         write_csv(predictions[BOOSTED].select("block_id", "faixa_valor", "predicted_band"),
                   f"{out}/ovr_predictions")
         write_csv(model_metrics(predictions), f"{out}/metrics", single_file=True)
+        write_csv(predicted_bands(models[FOREST], blocks_without_value(read_table(spark, input_folder, "block_groups"))),
+                  f"{out}/missing_value_bands")
     finally:
         for df in predictions.values():
             df.unpersist()
