@@ -34,9 +34,7 @@ def brute_force(text):
     return len(doc), len(hit), len(items), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(), bool(hit)
 
 
-@pytest.mark.parametrize("slice_bytes", [4_000_000, 30])
-def test_report_equals_brute_force(spark, monkeypatch, slice_bytes):
-    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", slice_bytes)
+def test_report_equals_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").selectExpr("*", "1 as n_words")
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
     got = {r.doc_id: r for r in contamination_report(docs, items).collect()}
@@ -53,3 +51,20 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert contamination_report(none, items).count() == 0
     assert contamination_report(docs, items).first().contaminated is False
+
+
+def test_repeated_rows_and_overlapping_passages(spark):
+    words = ["w%d" % i for i in range(40)]
+    items = spark.createDataFrame([(i, " ".join(words[4 * i:4 * i + 14])) for i in range(6)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, " ".join(words))] * 3, "doc_id long, text string")
+    rows = decontamination.benchmark_hits(docs, items).collect()
+    end = len(" ".join(words[:34]))
+    assert [[tuple(s) for s in r.spans] for r in rows] == [[(0, end)]] * 3
+    assert rows[0].hit_words == list(range(34)) and rows[0]["items"] == list("012345")
+
+
+def test_too_large_a_benchmark_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 10)
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="at most"):
+        contamination_report(docs, spark.createDataFrame([(1, "more than ten bytes")], "item_id long, text string"))

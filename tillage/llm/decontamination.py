@@ -1,16 +1,14 @@
 """Benchmark decontamination: find passages of test items inside documents.
 
-All windows of ten consecutive words of the items form one Aho-Corasick automaton. Each
-document is normalised and scanned once; hits are mapped back to character offsets of the
-original text.
+A passage is ten consecutive words of an item. The items are cut into blocks of five words, one of which lies in
+every passage, and all blocks form one Aho-Corasick automaton. Each document is normalised and scanned once; blocks
+that it holds are extended to both sides, and hits are mapped back to character offsets of the original text.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 import re
-from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -18,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm.tables import cut, table, text_bytes
+from tillage.llm.tables import table, text_bytes
 
-WINDOW_WORDS = 10
-#: Benchmark text per automaton. A larger benchmark is scanned for in several passes.
-AUTOMATON_BYTES = 4_000_000
+WINDOW_WORDS, BLOCK_WORDS = 10, 5
+#: Most text that a benchmark may have, as every Python worker holds its automaton, some fifty times as large.
+BENCHMARK_BYTES = 16_000_000
 
 #: Bytes of a word (digits, a-z, anything beyond ASCII) map to themselves, A-Z to a-z, the rest to a space.
 _FOLD = bytes(
@@ -37,7 +35,7 @@ _SCAN = pa.struct([
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
 ])
 _SCAN_DDL = "n_words: long, hit_words: array<long>, items: array<string>, spans: array<struct<start: long, end: long>>"
-_built: dict[str, tuple] = {}
+_built: dict = {}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,105 +48,103 @@ def _padded(words: list[bytes]) -> str:
     return (b" " + b" ".join(words) + b" ").decode("latin-1")
 
 
-def item_windows(items: list[tuple[str, str | None]]) -> dict[str, tuple[int, list[str]]]:
-    """Per window text of the items (id, text): its number of words and the ids that hold it.
+class Passages:
+    """The automaton of benchmark items (id, text). An item of fewer words than a passage must occur as a whole."""
 
-    An item of fewer words than a window is one window; an item without words has none.
-    """
-    windows: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
-        words = words_of(text)
-        size = min(WINDOW_WORDS, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            windows.setdefault(_padded(words[i:i + size]), (size, set()))[1].add(item)
-    return {w: (size, sorted(ids)) for w, (size, ids) in windows.items()}
+    def __init__(self, items: list[tuple[str, str | None]]):
+        self.items = [(item, words) for item, text in items if (words := words_of(text))]
+        blocks: dict[str, list[tuple[int, int, int]]] = {}
+        for number, (_, words) in enumerate(self.items):
+            size = BLOCK_WORDS if len(words) >= WINDOW_WORDS else len(words)
+            for i in range(0, len(words) - size + 1, size):
+                blocks.setdefault(_padded(words[i:i + size]), []).append((number, i, size))
+        self.machine = ahocorasick.Automaton()
+        for block, places in blocks.items():
+            self.machine.add_word(block, places)
+        if blocks:
+            self.machine.make_automaton()
 
+    def scan(self, text: str | None) -> tuple[int, list[int], list[str], list[dict]]:
+        """Number of words, positions of hit words, ids of items found, and hit spans in ``text``.
 
-def _automaton(windows: dict[str, tuple[int, list[str]]], key: str):
-    """The automaton of ``windows``, built once per Python worker."""
+        Spans are half-open ranges of characters of the original text, one per run of hit words.
+        """
+        words = words_of(text)
+        line = _padded(words)
+        found = list(self.machine.iter(line)) if words and len(self.machine) else []
+        if not found:
+            return len(words), [], [], []
+        spaces = np.cumsum(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+        hits = np.zeros(len(words), bool)
+        items: set[str] = set()
+        seen: dict[tuple[int, int], int] = {}
+        for at, places in found:
+            after = int(spaces[at]) - 1
+            for number, place, size in places:
+                # The words of this item that lie ``shift`` further on in the document.
+                shift = after - size - place
+                if seen.get((number, shift), 0) >= after:
+                    continue
+                item, passage = self.items[number]
+                start, end = after - size, after
+                while start > max(0, shift) and words[start - 1] == passage[start - 1 - shift]:
+                    start -= 1
+                while end < min(len(words), shift + len(passage)) and words[end] == passage[end - shift]:
+                    end += 1
+                seen[number, shift] = end
+                if end - start >= min(WINDOW_WORDS, len(passage)):
+                    hits[start:end] = True
+                    items.add(item)
+        if not items:
+            return len(words), [], [], []
+        hit = np.flatnonzero(hits)
+        offsets = [m.span() for m in _WORD.finditer(text)]
+        runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1)
+        spans = [{"start": offsets[r[0]][0], "end": offsets[r[-1]][1]} for r in runs]
+        return len(words), hit.tolist(), sorted(items), spans
+
+
+def _passages(items: list[tuple[str, str | None]], key: str) -> Passages:
+    """The automaton of ``items``, built once per Python worker."""
     if key not in _built:
-        machine = ahocorasick.Automaton()
-        for window, found in windows.items():
-            machine.add_word(window, found)
-        if windows:
-            machine.make_automaton()
         _built.clear()
-        _built[key] = machine
+        _built[key] = Passages(items)
     return _built[key]
 
 
-def scan_text(text: str | None, machine) -> tuple[int, list[int], list[str], list[dict]]:
-    """Number of words, positions of hit words, ids of items found, and hit spans in ``text``.
-
-    Spans are half-open ranges of characters of the original text, one per run of hit words.
-    """
-    words = words_of(text)
-    if not words or not len(machine):
-        return len(words), [], [], []
-    line = _padded(words)
-    found = list(machine.iter(line))
-    if not found:
-        return len(words), [], [], []
-    spaces = np.cumsum(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-    marks = np.zeros(len(words) + 1, np.int64)
-    items: set[str] = set()
-    for end, (size, ids) in found:
-        last = int(spaces[end]) - 1
-        marks[last - size] += 1
-        marks[last] -= 1
-        items.update(ids)
-    hit = np.flatnonzero(np.cumsum(marks)[:-1])
-    offsets = [m.span() for m in _WORD.finditer(text)]
-    runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1)
-    spans = [{"start": offsets[r[0]][0], "end": offsets[r[-1]][1]} for r in runs]
-    return len(words), hit.tolist(), sorted(items), spans
-
-
-def _scanner(windows: dict[str, tuple[int, list[str]]]):
-    """A column function that scans texts for ``windows``."""
-    key = hashlib.sha256(repr(sorted(windows.items())).encode()).hexdigest()
+def _scanner(items: DataFrame):
+    """A column function that scans texts for passages of ``items``, whose text must not exceed ``BENCHMARK_BYTES``."""
+    items = items.where("item_id is not null and text is not null").select(
+        F.col("item_id").cast("string"), F.col("text").cast("string"))
+    if (size := text_bytes(items)) > BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text; one automaton takes {BENCHMARK_BYTES} at most")
+    known = sorted(tuple(r) for r in items.distinct().collect())
+    key = hashlib.sha256(repr(known).encode()).hexdigest()
 
     @F.arrow_udf(_SCAN_DDL)
     def scan(texts: pa.Array) -> pa.Array:
-        machine = _automaton(windows, key)
-        rows = [scan_text(t.as_py(), machine) for t in texts]
+        passages = _passages(known, key)
+        rows = [passages.scan(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([r[i] for r in rows], field.type) for i, field in enumerate(_SCAN)], [f.name for f in _SCAN])
 
     return scan
 
 
-def _scanners(items: DataFrame) -> list:
-    """One scanner per slice of about ``AUTOMATON_BYTES`` of the items' text; one at least."""
-    items = items.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("string"), F.col("text").cast("string"))
-    slices = max(1, math.ceil(text_bytes(items) / AUTOMATON_BYTES))
-    places = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    return [_scanner(item_windows([tuple(r) for r in items.where(places == k).collect()])) for k in range(slices)]
-
-
 def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document: ``n_words``, ``hit_words`` (positions), ``items`` found and ``spans`` hit.
+    """Per row of ``docs`` (doc_id, text): ``n_words``, ``hit_words`` (positions), ``items`` found and ``spans`` hit.
 
-    ``docs`` has doc_id (unique) and text, ``items`` item_id and text. Null and empty texts have no
-    words and no hits; null item ids are ignored; repeated items count once; further columns are
-    ignored. The items are collected in slices of about ``AUTOMATON_BYTES`` of text. With one
-    slice, the usual case, nothing is shuffled.
+    ``items`` has item_id and text. Null and empty texts have no words and no hits; null item ids are ignored; repeated
+    items count once; further columns are ignored. Nothing is shuffled: the items, at most ``BENCHMARK_BYTES`` of
+    text, go to every Python worker. A larger benchmark is refused.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    hits = [texts.select("doc_id", scan("text").alias("scan")).select("doc_id", "scan.*") for scan in _scanners(items)]
-    if len(hits) == 1:
-        return hits[0]
-    united = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-              for c in ("hit_words", "items", "spans")]
-    return reduce(DataFrame.unionAll, map(cut, hits)).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *united)
+    scan = _scanner(items)
+    return docs.select("doc_id", scan(F.col("text").cast("string")).alias("scan")).select("doc_id", "scan.*")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any passage of ``items``, with all their columns."""
-    for scan in _scanners(items):
-        docs = docs.where(F.size(scan(F.col("text").cast("string"))["hit_words"]) == 0)
-    return docs
+    return docs.where(F.size(_scanner(items)(F.col("text").cast("string"))["hit_words"]) == 0)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
