@@ -81,6 +81,30 @@ def test_copies_are_found_among_texts_that_share_a_long_passage(spark):
     assert {r.doc_id: r.group_id for r in duplicate_groups(docs).collect()} == {n: n - n % 2 for n, _ in rows}
 
 
+def test_one_of_several_equal_rows_is_kept(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, "other words", "b"), (3, text, "c"), (4, None, "d"), (4, None, "d")],
+                                 "doc_id long, text string, source string")
+    assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [1, 2, 4]
+
+
+def test_two_thousand_loose_copies(spark):
+    """Made-up texts: copies of one text, each with five words replaced."""
+    chance, rows, changed = random.Random(4), [], []
+    for n in range(2000):
+        copy = [f"w{i}" for i in range(300)]
+        places = chance.sample(range(300), 5)
+        for place in places:
+            copy[place] = f"x{n}x{place}"
+        rows.append((n, " ".join(copy)))
+        # One bit for each of the 296 shingles that this copy does not share with the text.
+        changed.append(sum(1 << i for i in range(296) if any(i <= p < i + 5 for p in places)))
+    shared = lambda i, j: 296 - (changed[i] | changed[j]).bit_count()
+    links = [(i, j) for i in range(2000) for j in range(i) if 1.8 * shared(i, j) >= 0.8 * 592]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in duplicate_groups(docs).collect()} == grouped(range(2000), links)
+
+
 def all_pairs(rows):
     """Groups of texts without repeated shingles by plain Jaccard similarity."""
     shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in rows)]

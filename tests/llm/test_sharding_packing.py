@@ -6,10 +6,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tillage.llm import packing
 from tillage.llm.packing import bucket_bounds, pack
-from tillage.llm.sharding import assign_shards, write_shards
+from tillage.llm.sharding import _directory, assign_shards, write_shards
 
 
 def test_shards_fit_and_only_large_ones_split(spark, tmp_path):
@@ -36,12 +37,21 @@ def test_shards_fit_and_only_large_ones_split(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text").exceptAll(unique.select("doc_id", "text")).isEmpty()
 
 
-def test_ids_that_share_many_leading_bits(spark, monkeypatch):
-    from tillage.llm import sharding
-    monkeypatch.setattr(sharding, "STEP_BITS", 2)
-    docs = spark.createDataFrame([(i, "x" * 10) for i in range(300)], "doc_id long, text string")
-    got = assign_shards(docs, 40).collect()
-    assert len(got) == 300 and max(r.shard_bytes for r in got) <= 40
+def split_by_hand(rows, limit, prefix=""):
+    """The shards of (hash bits, bytes): a prefix is split while it is too large and holds several rows."""
+    if sum(n for _, n in rows) <= limit or len(rows) == 1 or len(prefix) == 64:
+        return {prefix: (len(prefix), sum(n for _, n in rows), len(rows))}
+    halves = ([r for r in rows if r[0][len(prefix)] == bit] for bit in "01")
+    return {k: v for bit, half in zip("01", halves) if half for k, v in split_by_hand(half, limit, prefix + bit).items()}
+
+
+@pytest.mark.parametrize("limit", [10, 40, 700, 10**9])
+def test_directory_equals_splitting_by_hand(spark, limit):
+    chance = np.random.default_rng(8)
+    hashes = chance.integers(-2**63, 2**63 - 1, 300).tolist() + [5 * 2**40 + i for i in range(20)] + [77] * 9
+    rows = [(h, int(chance.integers(0, 30))) for h in hashes]
+    got = {r.prefix: (r.depth, r.shard_bytes, r.shard_docs) for r in _directory(spark.createDataFrame(rows, "hash long, n_bytes long"), limit).collect()}
+    assert got == split_by_hand([(format(h % 2**64, "064b"), n) for h, n in rows], limit)
 
 
 def test_bounds_are_optimal():

@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 from tillage.llm.components import components
 from tillage.llm.decontamination import words_of
 from tillage.llm.tables import cut, join_small, table
+from tillage.llm.words import chunks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -70,7 +71,7 @@ def weighted_shingles(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray,
     hashes = np.zeros(len(words), np.uint64)
     for i in range(SHINGLE_WORDS):
         shifted = np.zeros(len(words), np.uint64)
-        shifted[:len(words) - i] = words[i:]
+        shifted[:max(0, len(words) - i)] = words[i:]
         hashes = hashes * _ODD + np.where(left > i, shifted, np.uint64(i + 1))
     starts = (left >= SHINGLE_WORDS) | (place == 0)
     hashes, owner = _mixed(hashes[starts]), owner[starts]
@@ -143,23 +144,34 @@ def highest_similarities(owner: np.ndarray, hashes: np.ndarray, weights: np.ndar
     return (in_left + in_right - shared) / np.maximum(either, 1.0)
 
 
-def similarity(a: str | None, b: str | None) -> float:
-    """Exact probability Jaccard similarity of two texts' weighted shingles; 0 if either has none.
+def shingles_by_text(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its shingles in order and their weights."""
+    order = np.lexsort((hashes, owner))
+    edges = np.searchsorted(owner[order], np.arange(1, texts))
+    return list(zip(np.split(hashes[order], edges), np.split(weights[order], edges)))
+
+
+def shared_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Exact probability Jaccard similarity of two texts' ordered shingles and weights; 0 if either has none.
 
     It is the sum over shared shingles i of 1 / sum over all j of max(a_j / a_i, b_j / b_i), which is the
     plain Jaccard similarity if no shingle repeats.
     """
-    owner, hashes, weights = weighted_shingles([_normalised(a), _normalised(b)])
-    x = dict(zip(hashes[owner == 0].tolist(), weights[owner == 0].tolist()))
-    y = dict(zip(hashes[owner == 1].tolist(), weights[owner == 1].tolist()))
-    union = list(x.keys() | y.keys())
-    xs, ys = (np.array([s.get(h, 0.0) for h in union]) for s in (x, y))
-    shared = (xs > 0) & (ys > 0)
-    if not shared.any():
+    _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    if not len(in_a):
         return 0.0
-    ratios, group = np.unique(xs[shared] / ys[shared], return_inverse=True)
-    totals = np.array([np.maximum(xs, ys * r).sum() for r in ratios])
-    return float((xs[shared] / totals[group]).sum())
+    x, y = a[1][in_a], b[1][in_b]
+    only_a, only_b = a[1].sum() - x.sum(), b[1].sum() - y.sum()
+    if (x == y).all():
+        return float(x.sum() / (only_a + only_b + x.sum()))
+    ratios, group = np.unique(x / y, return_inverse=True)
+    totals = np.array([only_a + r * only_b + np.maximum(x, y * r).sum() for r in ratios])
+    return float((x / totals[group]).sum())
+
+
+def similarity(a: str | None, b: str | None) -> float:
+    """The similarity of two texts; see :func:`shared_similarity`."""
+    return shared_similarity(*shingles_by_text(*weighted_shingles([_normalised(a), _normalised(b)]), 2))
 
 
 @F.arrow_udf(T.StructType().add("digest", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
@@ -187,7 +199,17 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.DoubleType())
 def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
+    """Similarities of pairs of texts. A text that occurs in several pairs is taken apart once."""
+    found, done = [], 0
+    for left in chunks(a):
+        pairs = pa.chunked_array([left, b.slice(done, len(left))]).combine_chunks().dictionary_encode()
+        texts = [_normalised(t) for t in pairs.dictionary.to_pylist()]
+        shingles = shingles_by_text(*weighted_shingles(texts), len(texts))
+        number = pairs.indices.to_pylist()
+        found += [0.0 if None in (x, y) else shared_similarity(shingles[x], shingles[y])
+                  for x, y in zip(number[:len(left)], number[len(left):])]
+        done += len(left)
+    return pa.array(found, pa.float64())
 
 
 def bucket_entries(sketches: DataFrame) -> DataFrame:
@@ -218,13 +240,15 @@ def _joining_links(key: tuple, block: pa.Table) -> pa.Table:
     ids, found = block["doc_id"], []
     _, group = np.unique(block["component"].to_numpy(), return_inverse=True)
     if len(left) and len(right) and group.min() < group.max():
-        highest = highest_similarities(*weighted_shingles([_normalised(t) for t in texts]), left, right)
+        weighted = weighted_shingles([_normalised(t) for t in texts])
+        shingles = shingles_by_text(*weighted, len(texts))
+        highest = highest_similarities(*weighted, left, right)
         highest[group[left][:, None] == group[right][None, :]] = 0.0
         # The bound is a sum of rounded numbers.
         rows, columns = np.nonzero(highest >= SIMILARITY - 1e-4)
         for i in np.argsort(-highest[rows, columns], kind="stable"):
             a, b = left[rows[i]], right[columns[i]]
-            if group[a] != group[b] and similarity(texts[a], texts[b]) >= SIMILARITY:
+            if group[a] != group[b] and shared_similarity(shingles[a], shingles[b]) >= SIMILARITY:
                 group[group == group[b]] = group[a]
                 found.append((a, b))
     return pa.table({c: ids.take(pa.array([f[i] for f in found], pa.int64())) for i, c in enumerate("ab")})
@@ -246,7 +270,7 @@ def parted_links(docs: DataFrame, entries: DataFrame, groups: DataFrame, sizes:
     ).where("low < high").select("bucket", "parts")
     placed = cut(large.join(parted, "bucket").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)")))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        placed.select("doc_id").distinct(), "doc_id", "left_semi")
+        placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     blocks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(texts, "doc_id").select(
         "bucket", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
         "part", "doc_id", "component", "text")
@@ -258,7 +282,7 @@ def parted_links(docs: DataFrame, entries: DataFrame, groups: DataFrame, sizes:
 def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose texts in ``docs`` are similar enough."""
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(involved, "doc_id", "left_semi")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     compared = pairs.join(left, "a").join(right, "b")
     return compared.where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b")
@@ -276,7 +300,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "bytes", "sketch.*"))
     worded = sketches.where("digest is not null")
     firsts = cut(worded.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    distinct_texts = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    distinct_texts = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     entries = bucket_entries(distinct_texts)
     links = cut(verified_links(docs, cut(leader_pairs(entries))))
     groups = components(links)
@@ -290,9 +314,18 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the least of their group, with all their columns."""
-    dropped = cut(duplicate_groups(docs).where("doc_id != group_id").select("doc_id"))
-    return join_small(docs, dropped, ["doc_id"], "left_anti")
+    """One row of ``docs`` of every group, with all its columns: that of the group's least id.
+
+    Of rows with that id and the same text, any one is kept. Only repeated rows are gathered for this.
+    """
+    grouped = cut(duplicate_groups(docs))
+    dropped = cut(grouped.where("doc_id != group_id").select("doc_id").distinct())
+    repeated = cut(grouped.where("doc_id = group_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    firsts = join_small(docs, dropped, ["doc_id"], "left_anti")
+    if repeated.isEmpty():
+        return firsts
+    several = join_small(firsts, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_small(firsts, repeated, ["doc_id"], "left_anti").select(*docs.columns).unionByName(several.select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

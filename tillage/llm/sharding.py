@@ -1,14 +1,15 @@
 """Sharding by extendible hashing: every shard is a prefix of hash bits and fits a byte limit.
 
 A directory maps hash prefixes to shards. It starts from one shard for everything; only a
-shard whose documents exceed the limit is split on the next hash bit. All depths of a group
-of bits are summed in one aggregation, and only prefixes that are still too large at its
-end go on to the next group.
+shard whose documents exceed the limit is split on the next hash bit. As many bits as the largest
+shard should need are summed in one aggregation, and only prefixes that are still too large at its
+end go on to the next bits.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tillage.llm.tables import cut, join_small, table
 
 SHARD_BYTES = 64 * 1024 * 1024
 HASH_BITS = 64
-#: Bits looked at in one aggregation.
-STEP_BITS = 16
+#: Bits looked at beyond those that part a shard evenly into shards of the byte limit.
+SPARE_BITS = 1
 
 
 def _leading(bits: Column | int) -> Column:
@@ -38,8 +39,10 @@ def _directory(sizes: DataFrame, limit: int) -> DataFrame:
     """Shards of ``sizes`` (hash, n_bytes): prefix, depth, documents and bytes."""
     parts = []
     open_rows, start = sizes, 0
+    largest = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     while True:
-        end = min(HASH_BITS, start + STEP_BITS)
+        # What is left after an even split is rare, so the depth at least doubles then.
+        end = min(HASH_BITS, start + max(start, ceil(log2(max(1.0, largest / limit))) + SPARE_BITS))
         cells = cut(open_rows.groupBy(_leading(end).alias("cell")).agg(
             F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_docs")))
         prefixes = cells.select(
@@ -56,10 +59,12 @@ def _directory(sizes: DataFrame, limit: int) -> DataFrame:
         if start == 0:
             shards = shards.unionByName(settled.where("depth = 0"))
         parts.append(shards.drop("parent", "final"))
-        large = prefixes.where((F.col("depth") == end) & ~F.col("final")).select(F.col("prefix").alias("cell"))
-        if large.isEmpty():
+        large = prefixes.where((F.col("depth") == end) & ~F.col("final"))
+        largest = large.agg(F.max("shard_bytes")).first()[0]
+        if largest is None:
             return cut(reduce(DataFrame.unionAll, parts))
-        open_rows = join_small(open_rows.withColumn("cell", _leading(end)), large, ["cell"], "left_semi").drop("cell")
+        open_rows = join_small(
+            open_rows.withColumn("cell", _leading(end)), large.select(F.col("prefix").alias("cell")), ["cell"], "left_semi").drop("cell")
         start = end
 
 
