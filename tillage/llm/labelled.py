@@ -10,7 +10,7 @@ FOLDS = 5
 
 def fold(doc_id: Column | str = "doc_id") -> Column:
     """The fold 0 to 4 of a document: crc32 of its id as text, modulo 5. Fold 0 is held out."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit(-1)).cast("string")) % FOLDS
+    return F.crc32(F.coalesce((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string"), F.lit("-1"))) % FOLDS
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, column: str, rows: int) -> DataFrame:
