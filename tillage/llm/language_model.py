@@ -108,19 +108,28 @@ class Block:
         return np.bincount(self.owner, np.log(share), minlength=len(self.sizes))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Eight-byte numbers with all first bytes first, then all second ones: ordered or small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _packed(block: int, grams: Grams, bits: int) -> pa.Table:
     """N-grams and counts of one block, a row per hash bucket."""
     edges = np.searchsorted(grams.distinct, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else [0]
     edges = np.append(edges, len(grams.distinct))
     used = np.flatnonzero(np.diff(edges))
-    pack = lambda a: pa.array([a[edges[k]:edges[k + 1]].tobytes() for k in used], pa.binary())
+    pack = lambda a: pa.array([_pack(a[edges[k]:edges[k + 1]]) for k in used], pa.binary())
     return pa.table({"block": pa.array([block] * len(used), pa.int64()), "bucket": pa.array(used, pa.int64()),
                      "grams": pack(grams.distinct), "times": pack(grams.times)})
 
 
 def _unpacked(counts: pa.Table) -> np.ndarray:
     """The counts of one block's n-grams in the order of their hashes."""
-    return np.concatenate([np.frombuffer(t, np.int64) for t in counts.sort_by("bucket")["others"].to_pylist()])
+    return np.concatenate([_unpack(t, np.int64) for t in counts.sort_by("bucket")["others"].to_pylist()])
 
 
 def _explode_short(bits: int):
@@ -141,13 +150,13 @@ def _explode_triples(bits: int):
 
 def _count(rows: pa.Table) -> pa.Table:
     """For the n-grams of one hash bucket, aligned with each block's: their occurrences in all other blocks."""
-    grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
-    times = np.concatenate([np.frombuffer(t, np.int64) for t in rows["times"].to_pylist()])
+    grams = [_unpack(g, np.uint64) for g in rows["grams"].to_pylist()]
+    times = np.concatenate([_unpack(t, np.int64) for t in rows["times"].to_pylist()])
     _, number = np.unique(np.concatenate(grams), return_inverse=True)
     others = np.bincount(number, times).astype(np.int64)[number] - times
     parts = np.split(others, np.cumsum([len(g) for g in grams])[:-1])
     return pa.table({"block": rows["block"], "bucket": rows["bucket"],
-                     "others": pa.array([p.tobytes() for p in parts], pa.binary())})
+                     "others": pa.array([_pack(p) for p in parts], pa.binary())})
 
 
 def _score(texts: pa.Table, counts: pa.Table) -> pa.Table:
@@ -169,12 +178,14 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     packed = "block long, bucket long, grams binary, times binary"
 
+    partitions = min(blocks, MOST_PARTITIONS)
+
     def counted(grams: DataFrame) -> DataFrame:
         dealt = grams.repartition(min(1 << bits, MOST_PARTITIONS), "bucket")
-        return dealt.groupBy("bucket").applyInArrow(_count, _COUNTS)
+        return dealt.groupBy("bucket").applyInArrow(_count, _COUNTS).repartition(partitions, "block")
 
     place = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-    dealt = docs.select("doc_id", F.col("text").cast("string"), place).repartition(min(blocks, MOST_PARTITIONS), "block")
+    dealt = docs.select("doc_id", F.col("text").cast("string"), place).repartition(partitions, "block")
     texts = dealt.groupBy("block")
     short = counted(texts.applyInArrow(_explode_short(bits), packed))
     triples = counted(texts.cogroup(short.groupBy("block")).applyInArrow(_explode_triples(bits), packed))
