@@ -16,12 +16,24 @@ from tillage.operators.deliveries import ORDER_FEATURES, open_orders, order_feat
 from tillage.operators.evaluation import auc_roc, class_metrics, confusion
 from tillage.plans.deliveries import labelled_orders, order_tables
 from tillage.plans.delivery_models import LABEL, LOGISTIC, learners, read_order_tables
+from tillage.plans.order_reports import late_order_history_features
 from tillage.runtime import scratch_dir
 from tillage.sources import write_csv
 
 BACKTEST_COLUMNS = "order_year int, train_orders long, test_orders long, late_orders long, auc double"
 
 
+def _scored(train: DataFrame, test: DataFrame, known: int, known_late: int) -> DataFrame:
+    """Label, prediction and score of the ``test`` rows by the logistic model of the ``known`` rows of ``train``.
+
+    If all of these have one class, every row is predicted as that class, with equal scores.
+    """
+    if known_late in (0, known):
+        return test.select(LABEL, F.lit(float(known_late > 0)).alias("prediction"), F.lit(0.0).alias("score"))
+    model = learners()[LOGISTIC].fit(train)
+    return model.transform(test).select(LABEL, "prediction", vector_to_array("rawPrediction")[1].alias("score"))
+
+
 def yearly_backtest(orders: DataFrame) -> DataFrame:
     """The logistic model judged on each year's ``orders`` (features, label, o_orderdate) after learning from all earlier years.
 
@@ -36,12 +48,9 @@ def yearly_backtest(orders: DataFrame) -> DataFrame:
                  for year, n, late in counts[1:]]
 
         def scored(year: int, known: int, known_late: int) -> DataFrame:
-            test = prepared.where(F.col("order_year") == year)
-            if known_late in (0, known):
-                return test.select("order_year", LABEL, F.lit(float(known_late > 0)).alias("prediction"), F.lit(0.0).alias("score"))
-            model = learners()[LOGISTIC].fit(prepared.where(F.col("order_year") < year))
-            return model.transform(test).select(
-                "order_year", LABEL, "prediction", vector_to_array("rawPrediction")[1].alias("score"))
+            of_year = F.col("order_year")
+            judged = _scored(prepared.where(of_year < year), prepared.where(of_year == year), known, known_late)
+            return judged.select(F.lit(year).alias("order_year"), "*")
 
         with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
             years = list(pool.map(lambda s: scored(*s[:3]), sizes))
@@ -62,6 +71,43 @@ def late_order_yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_backtest(labelled_orders(spark, folder, carry=("o_orderdate",)))
 
 
+def compare_with_history(orders: DataFrame, history: str) -> DataFrame:
+    """The logistic model with and without the feature ``history``, judged on the latest year of ``orders``.
+
+    ``orders`` has the usual features, label and ``o_orderdate``; those without ``history`` are left out. Both models learn
+    from all earlier years. One row per model: numbers of orders, ROC area (null if the latest year has one class only),
+    accuracy and weighted F1. No rows if all orders fall in one year.
+    """
+    models = {"Without history": ORDER_FEATURES, "With history": (*ORDER_FEATURES, history)}
+    prepared = orders.withColumn("order_year", F.year("o_orderdate"))
+    for name, features in models.items():
+        prepared = learning.assembler(features, name).transform(prepared)
+    prepared = prepared.select("order_year", LABEL, *models).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        *earlier, latest = sorted(
+            tuple(r) for r in prepared.groupBy("order_year").agg(F.count("*"), F.sum(LABEL)).collect()) or [(None, 0, 0)]
+        year, n, late = latest
+        known, known_late = sum(e[1] for e in earlier), sum(e[2] for e in earlier)
+        rows = []
+        for name in models if earlier else ():
+            rows_of = prepared.select("order_year", LABEL, F.col(name).alias("features"))
+            judged = _scored(rows_of.where(F.col("order_year") < year), rows_of.where(F.col("order_year") == year), known, known_late)
+            area = auc_roc(judged, LABEL, "score") if 0 < late < n else None
+            metrics = class_metrics(confusion(judged, LABEL), LABEL).first()
+            rows.append((name, known, n, area, metrics["accuracy"], metrics["f1"]))
+        return orders.sparkSession.createDataFrame(
+            rows, "model string, train_orders long, test_orders long, auc double, accuracy double, f1 double")
+    finally:
+        prepared.unpersist()
+
+
+def late_order_history_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether suppliers' past lateness improves the late-order model, judged on the latest year's orders."""
+    past = late_order_history_features(spark, folder).where("supplier_past_late_share IS NOT NULL")
+    orders = labelled_orders(spark, folder, carry=("o_orderdate",)).join(past, "o_orderkey")
+    return compare_with_history(orders, "supplier_past_late_share")
+
+
 def save_late_model(orders: DataFrame, path: str) -> None:
     """Fit the logistic model to all labelled ``orders``, to convergence, and save it to ``path``, replacing an earlier one."""
     held = orders.select(*ORDER_FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)

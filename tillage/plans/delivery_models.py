@@ -24,8 +24,9 @@ from tillage.plans.deliveries import (
     labelled_orders,
     order_tables,
 )
+from tillage.runtime import scratch_dir
 from tillage.sources import flatten_probabilities, read_csv, read_tbl, write_csv, write_predictions
-from tillage.sources.schemas import TABLES
+from tillage.sources.schemas import LATE_PREDICTIONS, TABLES
 from tillage.sources.tables import table_state
 
 LOGISTIC = "Logistic Regression"
@@ -141,6 +142,16 @@ def late_order_rf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, FOREST)
 
 
+def late_order_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' predictions for the test orders, exported as a folder of CSV files each and read back."""
+    target = scratch_dir(spark, "late-predictions")
+    exports = []
+    for number, (name, scored) in enumerate(scored_test_orders(spark, folder).items()):
+        write_predictions(scored, f"{target}/{number}", "o_orderkey", LABEL)
+        exports.append(read_csv(spark, f"{target}/{number}", LATE_PREDICTIONS).select(F.lit(name).alias("model"), "*"))
+    return exports[0].unionByName(exports[1])
+
+
 def probability_calibration(scored: DataFrame, label: str = LABEL, bins: int = 10) -> DataFrame:
     """Per probability bin of width ``1/bins``: rows, mean predicted probability of
     class 1 and the observed share of class 1. A well calibrated model has the

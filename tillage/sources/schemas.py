@@ -78,6 +78,11 @@ HOUSING_FEATURES = _schema(
     "faixa_valor STRING, median_house_value DOUBLE"
 )
 
+# Exported predictions of a late-order model.
+LATE_PREDICTIONS = _schema(
+    "o_orderkey BIGINT, is_late INT, prediction DOUBLE, probability_0 DOUBLE, probability_1 DOUBLE"
+)
+
 TABLES = {
     "order_lines": ORDER_LINES,
     "purchase_orders": PURCHASE_ORDERS,
