@@ -41,3 +41,9 @@ def test_joins_on_cells_without_a_cross_join(spark, points):
     text = plan_text(neighbour_means(df, "price", 10.0))
     assert "CartesianProduct" not in text and "NestedLoop" not in text
     assert neighbour_means(df.limit(0), "price", 10.0).count() == 0
+
+
+def test_sends_no_side_of_a_join_whole(spark, points):
+    df = spark.createDataFrame(points, "id long, latitude double, longitude double, price double")
+    text = plan_text(neighbour_means(df, "price", 10.0))
+    assert "SortMergeJoin" in text and "Broadcast" not in text

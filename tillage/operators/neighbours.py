@@ -3,6 +3,9 @@
 Points are placed in a grid of cubes around the globe whose edge is the distance. Whatever lies within reach
 of a point is then in its own cube or one that touches it, at the poles and the date line as well. So an equi-join on
 the cube finds all candidates, and the exact great-circle distance decides.
+
+All joins here deal both sides by key. Spark's size estimates leave out that a place is sent to every cube around it, so
+it would broadcast sides that are far larger than it expects.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def places_within(places: DataFrame, km: float, latitude: str = "latitude", long
         spread = spread.withColumn("_step", reach).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
     far = (F.col(latitude) != F.col(f"near_{latitude}")) | (F.col(longitude) != F.col(f"near_{longitude}"))
     distance = haversine_km(latitude, longitude, f"near_{latitude}", f"near_{longitude}")
-    return spread.join(near, cube).where(far & (distance <= km)).drop(*cube)
+    return spread.join(near.hint("merge"), cube).where(far & (distance <= km)).drop(*cube)
 
 
 def neighbour_means(points: DataFrame, value: str, km: float, latitude: str = "latitude",
@@ -48,8 +51,8 @@ def neighbour_means(points: DataFrame, value: str, km: float, latitude: str = "l
     places = points.groupBy(latitude, longitude).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_total"))
     around = places_within(places, km, latitude, longitude).groupBy(latitude, longitude).agg(
         F.sum("near__n").alias("_around"), F.sum("near__total").alias("_around_total"))
-    summed = places.join(around, [latitude, longitude], "left").select(
+    summed = places.join(around.hint("merge"), [latitude, longitude], "left").select(
         latitude, longitude, (F.col("_n") + F.coalesce("_around", F.lit(0)) - 1).alias("neighbours"),
         (F.col("_total") + F.coalesce("_around_total", F.lit(0.0))).alias("_sum"))
     mean = F.when(F.col("neighbours") > 0, (F.col("_sum") - F.col(value)) / F.col("neighbours"))
-    return points.join(summed, [latitude, longitude]).withColumn("neighbour_value", mean).drop("_sum")
+    return points.join(summed.hint("merge"), [latitude, longitude]).withColumn("neighbour_value", mean).drop("_sum")
