@@ -8,8 +8,11 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
-from tillage.operators.deep_forest import DeepForest, grow, reach
+from tillage.operators.deep_forest import DeepForest, DeepForestModel, grow, reach
+from tillage.plans import housing_models
+from tillage.sources import read_table
 
 
 def impurity_fall(groups):
@@ -54,3 +57,14 @@ def test_branches_change_nothing(prepared):
     assert got[0] == got[1] and len(got[0]) == 3000
     assert np.mean([r.prediction == r.label for r in whole.transform(prepared).collect()]) > 0.97
     assert whole.transform(prepared.limit(0)).count() == 0
+
+
+def test_blocks_without_a_value_are_scored_by_the_branches(spark, sf0001):
+    forest = housing_models.fitted_models(spark, sf0001, (housing_models.FOREST,))[housing_models.FOREST]
+    assert isinstance(forest.stages[-1], DeepForestModel)
+    blocks = read_table(spark, sf0001, "block_groups").limit(50).withColumn("median_house_value", F.lit(None).cast("double"))
+    blocks = housing_models.blocks_without_value(blocks)
+    got = housing_models.predicted_bands(forest, blocks).collect()
+    assert sorted(r.block_id for r in got) == sorted(r.block_id for r in blocks.collect()) and got
+    bands = housing_models.band_names(forest)
+    assert all(r.predicted_band in bands and 1 / len(bands) - 1e-9 <= r.probability <= 1 for r in got)
