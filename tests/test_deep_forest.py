@@ -40,6 +40,13 @@ def test_first_split_is_the_best_of_all_and_none_helps_in_a_leaf():
         assert max(falls(bins[rows], label[rows]).values()) < 1e-9
 
 
+def test_importance_is_the_fall_of_impurity_of_the_features_that_split():
+    bins = np.random.default_rng(8).integers(0, 9, (300, 3))
+    label = (bins[:, 2] > 3).astype(int)
+    gains = grow(bins, label, np.ones(300, int), 2, 20, set())[2]
+    assert gains == pytest.approx([0, 0, falls(bins, label)[2, 3]])
+
+
 @pytest.fixture(scope="module")
 def prepared(spark):
     rng = random.Random(3)
