@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
-from tillage.operators.deep_forest import DeepForest, DeepForestModel, grow, reach
+from tillage.operators.deep_forest import DeepForest, DeepForestModel, grow, reach, tally
 from tillage.plans import housing_models
 from tillage.sources import read_table
 
@@ -40,6 +40,17 @@ def test_first_split_is_the_best_of_all_and_none_helps_in_a_leaf():
         assert max(falls(bins[rows], label[rows]).values()) < 1e-9
 
 
+@pytest.mark.parametrize("nodes", [2, 900, 2**24])
+def test_rows_are_counted_alike_in_few_and_in_many_nodes(nodes):
+    rng = np.random.default_rng(6)
+    node, bins, label, weight = (rng.integers(low, high, 2000) for low, high in ((0, nodes), (0, 32), (0, 3), (1, 9)))
+    wanted = {}
+    for n, b, c, w in zip(*(part.tolist() for part in (node, bins, label, weight))):
+        wanted.setdefault((n, b), [0, 0, 0])[c] += w
+    got = tally(node, bins.astype(np.uint8), label, weight, 3)
+    assert [((n, b), c) for n, b, c in zip(*(part.tolist() for part in got))] == sorted(wanted.items())
+
+
 def test_importance_is_the_fall_of_impurity_of_the_features_that_split():
     bins = np.random.default_rng(8).integers(0, 9, (300, 3))
     label = (bins[:, 2] > 3).astype(int)
