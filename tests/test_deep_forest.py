@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
+from tillage.operators import deep_forest
 from tillage.operators.deep_forest import DeepForest, DeepForestModel, grow, reach, tally
 from tillage.plans import housing_models
 from tillage.sources import read_table
@@ -58,6 +59,17 @@ def test_importance_is_the_fall_of_impurity_of_the_features_that_split():
     assert gains == pytest.approx([0, 0, falls(bins, label)[2, 3]])
 
 
+def test_trees_are_alike_whether_features_are_compared_together_or_apart(monkeypatch):
+    rng = np.random.default_rng(9)
+    bins, label, weight = rng.integers(0, 9, (500, 5)).astype(np.uint8), rng.integers(0, 3, 500), rng.integers(1, 4, 500)
+    trees = []
+    for values in (1, 1500, 10**6):
+        monkeypatch.setattr(deep_forest, "TOGETHER_ROWS", values)
+        parts, shares, gains = grow(bins, label, weight, 3, 20, {1, 4})
+        trees.append([part.tolist() for part in (*parts, shares, gains)])
+    assert trees[0] == trees[1] == trees[2] and len(trees[0][0]) > 100
+
+
 @pytest.fixture(scope="module")
 def prepared(spark):
     rng = random.Random(3)
@@ -86,3 +98,10 @@ def test_blocks_without_a_value_are_scored_by_the_branches(spark, sf0001):
     assert sorted(r.block_id for r in got) == sorted(r.block_id for r in blocks.collect()) and got
     bands = housing_models.band_names(forest)
     assert all(r.predicted_band in bands and 1 / len(bands) - 1e-9 <= r.probability <= 1 for r in got)
+
+
+def test_blocks_without_a_value_need_no_scores_of_held_out_blocks(spark, tmp_path, sf0001):
+    read_table(spark, sf0001, "block_groups").limit(150).write.parquet(f"{tmp_path}/block_groups.parquet")
+    housing_models.housing_missing_value_bands(spark, str(tmp_path)).collect()
+    state = housing_models._FITTED[spark.sparkContext.applicationId, str(tmp_path)]
+    assert list(state["models"]) == [housing_models.FOREST] and not state["predictions"]
