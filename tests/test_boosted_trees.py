@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tillage.operators import learning
-from tillage.operators.boosted_trees import OneVsRestTrees
+from tillage.operators.boosted_trees import CALL_ROWS, OneVsRestTrees, added, halved
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +44,20 @@ def test_one_task_per_class_grows_the_same_trees_as_all_together(prepared):
     apart, together = (OneVsRestTrees("label", 12, 3, 0.3, 0.8, 42, task_rows=n).fit(prepared) for n in (2000, 1999))
     assert np.array_equal(scores(apart, prepared)[0], scores(together, prepared)[0])
     assert apart.transform(prepared.limit(0)).count() == 0
+
+
+def test_only_the_smaller_child_of_a_node_is_added_up(monkeypatch):
+    rng, rows = np.random.default_rng(3), 3 * CALL_ROWS
+    bins, place = rng.integers(0, 32, (4, rows), np.uint8), rng.integers(0, 4, rows)
+    steps, taken = np.where(rng.random(rows) < 0.9, 2.0**26, -(2.0**26) + 1), rng.random(rows) < 0.8
+    feature, left_bits = np.array([0, 3, 1, 2]), np.array([2**20 - 1, 2**32 - 1, 0b1011, 2**31])
+    total, seen = added(bins[:, taken], place[taken], steps[taken], 4), []
+    monkeypatch.setattr("tillage.operators.boosted_trees.added", lambda b, *rest: seen.append(b.shape[1]) or added(b, *rest))
+    child = 2 * place + 1 - (left_bits[place] >> bins[feature[place], np.arange(rows)] & 1)
+    got = halved(bins, place, taken, steps, total, feature, left_bits, last=False)
+    assert np.array_equal(place, child)
+    sizes = np.bincount(child[taken], minlength=8)
+    assert sum(seen) == sizes.reshape(4, 2).min(1).sum()
+    for f, column in enumerate(bins):
+        cell = (child * 32 + column)[taken]
+        assert np.array_equal(got[:, f], [np.bincount(cell, minlength=256), np.bincount(cell, steps[taken], 256)])
